@@ -1,0 +1,35 @@
+-- Employee utilization for 2023-01-01 to 2023-06-30: one row per active
+-- employee, with correlated subqueries per measure as the source system writes it.
+WITH entries AS (
+  SELECT user_id, project_id, task_date, status,
+         CASE WHEN regexp_full_match(task_hours, '-?[0-9]+:[0-5][0-9]:[0-5][0-9](\.[0-9]+)?')
+              THEN (CASE WHEN starts_with(task_hours, '-') THEN -1 ELSE 1 END)
+                   * (CAST(regexp_extract(task_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 1) AS BIGINT) * 3600
+                      + CAST(regexp_extract(task_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 2) AS BIGINT) * 60
+                      + CAST(regexp_extract(task_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 3) AS BIGINT))
+         END AS task_seconds,
+         CASE WHEN regexp_full_match(calc_allocated_hours, '-?[0-9]+:[0-5][0-9]:[0-5][0-9](\.[0-9]+)?')
+              THEN (CASE WHEN starts_with(calc_allocated_hours, '-') THEN -1 ELSE 1 END)
+                   * (CAST(regexp_extract(calc_allocated_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 1) AS BIGINT) * 3600
+                      + CAST(regexp_extract(calc_allocated_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 2) AS BIGINT) * 60
+                      + CAST(regexp_extract(calc_allocated_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 3) AS BIGINT))
+         END AS allocated_seconds
+  FROM timesheet
+  WHERE task_date BETWEEN DATE '2023-01-01' AND DATE '2023-06-30'
+)
+SELECT u.first_name || ' ' || u.last_name AS Employee_Name,
+       CAST(round((SELECT sum(e.task_seconds) FROM entries e
+                   WHERE e.user_id = u.user_id
+                     AND e.project_id IN (SELECT project_id FROM project_details WHERE billable = 1)) / 3600.0, 4)
+            AS DECIMAL(18,4)) AS Hours_logged_to_Billable_utilization,
+       CAST(round((SELECT sum(e.task_seconds) FROM entries e
+                   WHERE e.user_id = u.user_id
+                     AND e.project_id IN (SELECT project_id FROM project_details
+                                          WHERE utilization = 1 AND billable = 0)) / 3600.0, 4)
+            AS DECIMAL(18,4)) AS Hours_logged_to_Non_Billable_utilization,
+       (SELECT min(e.task_date) FROM entries e WHERE e.user_id = u.user_id) AS Date_Range_From,
+       (SELECT max(e.task_date) FROM entries e WHERE e.user_id = u.user_id) AS Date_Range_To,
+       (SELECT CAST(sum(e.allocated_seconds) AS BIGINT) FROM entries e
+        WHERE e.user_id = u.user_id AND e.status = 1) AS Calc_Allocated_Hours
+FROM user_details u
+WHERE u.active = 1
