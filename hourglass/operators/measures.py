@@ -23,6 +23,26 @@ from hourglass.operators.entries import pair_seconds, period_pairs, project_seco
 from hourglass.operators.lookups import billable_projects, project_assignment_rates
 
 
+def keep_matching(rollup: DataFrame, keys: DataFrame, on: list[str] | str) -> DataFrame:
+    """Rows of ``rollup`` whose key is in ``keys`` (which must not repeat a key).
+
+    Written as an inner join rather than a semi join on purpose: the optimizer
+    pushes a semi join below an aggregate, which would join raw entries
+    instead of the aggregated rollup.
+    """
+    return rollup.join(keys, on, "inner")
+
+
+def drop_matching(rollup: DataFrame, keys: DataFrame, on: list[str] | str) -> DataFrame:
+    """Rows of ``rollup`` whose key is not in ``keys`` (which must not repeat a key).
+
+    A left join and a NULL test instead of an anti join, for the same reason
+    as ``keep_matching``; NULL keys never match and are kept.
+    """
+    marked = keys.withColumn("_matched", F.lit(True))
+    return rollup.join(marked, on, "left").where(F.col("_matched").isNull()).drop("_matched")
+
+
 def _category_of_projects(project_details: DataFrame) -> DataFrame:
     return project_details.select("project_id", utilization_category().alias("category"))
 
@@ -59,7 +79,7 @@ def _bucket_hours(
     timesheet: DataFrame, project_details: DataFrame, start: dt.date, end: dt.date, category: str
 ) -> DataFrame:
     projects = _category_of_projects(project_details).where(F.col("category") == category)
-    pairs = period_pairs(timesheet, start, end).join(projects.select("project_id"), "project_id", "left_semi")
+    pairs = keep_matching(period_pairs(timesheet, start, end), projects.select("project_id"), "project_id")
     return (
         pairs.groupBy("user_id")
         .agg(F.sum("seconds").alias("seconds"))
@@ -121,7 +141,7 @@ def known_billable_pairs(
     pairs = pair_seconds(timesheet, by_month=by_month)
     projects = billable_projects(project_details).select("project_id")
     users = user_details.select("user_id")
-    return pairs.join(projects, "project_id", "left_semi").join(users, "user_id", "left_semi")
+    return keep_matching(keep_matching(pairs, projects, "project_id"), users, "user_id")
 
 
 def project_employee_hours(timesheet: DataFrame, project_details: DataFrame, user_details: DataFrame) -> DataFrame:
@@ -156,30 +176,25 @@ def unassigned_hours(
     timesheet: DataFrame, project_details: DataFrame, project_user_mapping: DataFrame
 ) -> DataFrame:
     """Time on known projects by users holding no assignment row for that project."""
-    assigned = project_user_mapping.select("project_id", "user_id")
+    assigned = project_user_mapping.select("project_id", "user_id").distinct()
+    known = keep_matching(pair_seconds(timesheet), project_details.select("project_id"), "project_id")
     return (
-        pair_seconds(timesheet)
-        .join(project_details.select("project_id"), "project_id", "left_semi")
-        .join(assigned, ["project_id", "user_id"], "left_anti")
+        drop_matching(known, assigned, ["project_id", "user_id"])
         .select("project_id", "user_id", "entries", "seconds", hours_from_seconds("seconds").alias("hours"))
     )
 
 
 def unknown_project_entries(timesheet: DataFrame, project_details: DataFrame) -> DataFrame:
     """Entries per carried project id that is NULL or absent from the projects."""
-    return (
-        project_seconds(timesheet)
-        .join(project_details.select("project_id"), "project_id", "left_anti")
-        .select("project_id", "entries", "seconds")
+    return drop_matching(project_seconds(timesheet), project_details.select("project_id"), "project_id").select(
+        "project_id", "entries", "seconds"
     )
 
 
 def unknown_user_entries(timesheet: DataFrame, user_details: DataFrame) -> DataFrame:
     """Entries per carried user id that is NULL or absent from the employees."""
-    return (
-        user_seconds(timesheet)
-        .join(user_details.select("user_id"), "user_id", "left_anti")
-        .select("user_id", "entries", "seconds")
+    return drop_matching(user_seconds(timesheet), user_details.select("user_id"), "user_id").select(
+        "user_id", "entries", "seconds"
     )
 
 

@@ -1,0 +1,87 @@
+"""Every job against its reference SQL, run by DuckDB over the same Parquet tables.
+
+The SQL is written independently of the Spark code (correlated subqueries,
+a real many-to-many join for the as-written billing, regular expressions for
+durations), so agreement checks the semantics rather than a shared mistake.
+"""
+
+from collections import Counter
+from importlib import resources
+
+import duckdb
+import pytest
+
+from hourglass import jobs
+from hourglass.sources.schemas import TABLE_NAMES
+
+PLANS = "hourglass.plans"
+OPS = "hourglass.operators"
+
+CASES = [
+    (jobs.project_summary, PLANS, "project_summary"),
+    (jobs.employee_utilization, PLANS, "employee_utilization"),
+    (jobs.project_billing, PLANS, "project_billing"),
+    (jobs.project_billing_as_written, PLANS, "project_billing_as_written"),
+    (jobs.employee_utilization_monthly, PLANS, "employee_utilization_monthly"),
+    (jobs.project_billing_monthly, PLANS, "project_billing_monthly"),
+    (jobs.blank_filled_project_summary, PLANS, "blank_filled_project_summary"),
+    (jobs.blank_filled_utilization, PLANS, "blank_filled_utilization"),
+    (jobs.report_export_csv, PLANS, "project_summary_csv_text"),
+    (jobs.snapshot_overwrite, PLANS, "employee_utilization"),
+    (jobs.report_refresh, PLANS, "report_row_counts"),
+    (jobs.active_employees, OPS, "active_employees"),
+    (jobs.entries_in_period, OPS, "entries_in_period"),
+    (jobs.entry_durations, OPS, "entry_durations"),
+    (jobs.project_managers, OPS, "project_managers"),
+    (jobs.project_hours, OPS, "project_hours"),
+    (jobs.project_categories, OPS, "project_categories"),
+    (jobs.projects_by_name, OPS, "projects_by_name"),
+    (jobs.employee_project_rates, OPS, "employee_project_rates"),
+    (jobs.project_assignment_rates, OPS, "project_assignment_rates"),
+    (jobs.missing_timesheets, OPS, "missing_timesheets"),
+    (jobs.billable_hours, OPS, "billable_hours"),
+    (jobs.non_billable_hours, OPS, "non_billable_hours"),
+    (jobs.activity_span, OPS, "activity_span"),
+    (jobs.allocated_seconds, OPS, "allocated_seconds"),
+    (jobs.project_employee_hours, OPS, "project_employee_hours"),
+    (jobs.project_total_hours, OPS, "project_total_hours"),
+    (jobs.unassigned_hours, OPS, "unassigned_hours"),
+    (jobs.unknown_project_entries, OPS, "unknown_project_entries"),
+    (jobs.unknown_user_entries, OPS, "unknown_user_entries"),
+    (jobs.projects_without_manager, OPS, "projects_without_manager"),
+    (jobs.projects_with_multiple_managers, OPS, "projects_with_multiple_managers"),
+    (jobs.duplicate_time_entries, OPS, "duplicate_time_entries"),
+    (jobs.implausible_durations, OPS, "implausible_durations"),
+    (jobs.unparseable_durations, OPS, "unparseable_durations"),
+    (jobs.billing_fanout_audit, OPS, "billing_fanout_audit"),
+    (jobs.project_hours_stream, OPS, "project_hours"),
+    (jobs.employee_utilization_stream, "hourglass.streaming", "employee_utilization_by_user"),
+]
+
+
+def duck(tables_dir):
+    con = duckdb.connect()
+    for name in TABLE_NAMES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,package,sql_name", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, data_dir, table_set, job, package, sql_name):
+    tables_dir = f"{data_dir}/{table_set}"
+    sql = resources.files(package).joinpath(f"{sql_name}.sql").read_text(encoding="utf-8")
+    expected = Counter(tuple(r) for r in duck(tables_dir).execute(sql).fetchall())
+    got = Counter(tuple(r) for r in job(spark, tables_dir).collect())
+    assert got == expected
+
+
+def test_projects_by_name_ignores_case_and_accents(spark):
+    from hourglass.operators.lookups import projects_by_name
+
+    projects = spark.createDataFrame(
+        [(1, "beta"), (2, "\u00c1tlas"), (3, " zed"), (4, "atlas"), (5, None), (6, "Atlas"), (7, "Cedar")],
+        "project_id bigint, project_name string",
+    )
+    got = [r.project_id for r in projects_by_name(projects).collect()]
+    assert got == [5, 3, 2, 4, 6, 1, 7]
