@@ -11,59 +11,70 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A duration is text of the form [-]H:MM:SS[.f]: any number of hours, minutes
-# and seconds from 00 to 59, an optional fraction that is dropped.
-DURATION_PATTERN = r"^-?[0-9]+:[0-5][0-9]:[0-5][0-9](\.[0-9]+)?$"
+# A duration is text of the form [-]H:MM:SS[.f]: hours, minutes and seconds
+# from 00 to 59, an optional fraction that is dropped.  Hours may exceed 24
+# (MySQL durations reach 838:59:59); more than 15 digits of hours could not be
+# held as seconds in a BIGINT, so such text is not a duration.
+DURATION_PATTERN = r"^-?[0-9]{1,15}:[0-5][0-9]:[0-5][0-9]([.][0-9]+)?$"
 
 SECONDS_PER_HOUR = 3600
 
+# The expressions below are written as SQL text and parsed once by Spark: the
+# same Catalyst expressions as the Column API would build, with one call from
+# Python instead of dozens.
+
+_DURATION_SQL = (
+    "CASE WHEN {c} RLIKE '" + DURATION_PATTERN + "' THEN "
+    "(CASE WHEN startswith({c}, '-') THEN -1 ELSE 1 END) * ("
+    "abs(CAST(split({c}, ':', 3)[0] AS BIGINT)) * 3600"
+    " + CAST(split({c}, ':', 3)[1] AS BIGINT) * 60"
+    " + CAST(substring(split({c}, ':', 3)[2], 1, 2) AS BIGINT)) END"
+)
+
+_HOURS_SQL = "CAST(round(CAST({s} AS DECIMAL(20,0)) / CAST(3600 AS DECIMAL(4,0)), 4) AS DECIMAL(18,4))"
+
+_AMOUNT_SQL = (
+    "CAST(round(CAST({s} AS DECIMAL(20,0)) * CAST({r} AS DECIMAL(10,2))"
+    " / CAST(3600 AS DECIMAL(4,0)), 6) AS DECIMAL(24,6))"
+)
+
+
+def _name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_duration(text: Column | str) -> Column:
+def is_duration(column: str) -> Column:
     """True when the text is a readable duration, NULL when the text is NULL."""
-    return _col(text).rlike(DURATION_PATTERN)
+    return F.expr(f"{_name(column)} RLIKE '{DURATION_PATTERN}'")
 
 
-def duration_seconds(text: Column | str) -> Column:
-    """Whole seconds of a ``[-]H:MM:SS[.f]`` duration; NULL for anything else.
+def duration_seconds(column: str) -> Column:
+    """Whole seconds of a ``[-]H:MM:SS[.f]`` duration held in ``column``; NULL for anything else.
 
     One regular-expression match validates the text; the parts are then taken
-    with a plain split on ``:``.  Hours may exceed 24 (MySQL durations reach
-    838:59:59); a leading minus negates the whole duration; a fraction of a
-    second is dropped.  Arithmetic uses the ``try_`` forms so that absurdly
-    long hour fields give NULL instead of failing the job.
+    with a plain split on ``:`` (validated text always casts cleanly).  A
+    leading minus negates the whole duration; a fraction of a second is dropped.
     """
-    c = _col(text)
-    parts = F.split(c, ":", 3)
-    hours = F.abs(parts.getItem(0).try_cast("bigint"))
-    minutes = parts.getItem(1).try_cast("bigint")
-    seconds = F.substring(parts.getItem(2), 1, 2).try_cast("bigint")
-    total = F.try_add(
-        F.try_multiply(hours, F.lit(SECONDS_PER_HOUR)), minutes * 60 + seconds
-    )
-    signed = F.when(c.startswith("-"), -total).otherwise(total)
-    return F.when(is_duration(c), signed)
+    return F.expr(_DURATION_SQL.replace("{c}", _name(column)))
 
 
-def hours_from_seconds(seconds: Column | str) -> Column:
+def hours_from_seconds(seconds: str) -> Column:
     """Seconds as hours, rounded half up to 4 places, as DECIMAL(18,4).
 
     Summing whole seconds and dividing once keeps the result exact; the
     discarded fraction of seconds/3600 is always a multiple of 1/9, so no
     rounding tie can occur.
     """
-    s = _col(seconds).cast("decimal(20,0)")
-    return F.round(s / F.lit(SECONDS_PER_HOUR).cast("decimal(4,0)"), 4).cast("decimal(18,4)")
+    return F.expr(_HOURS_SQL.replace("{s}", _name(seconds)))
 
 
-def amount_from_seconds(seconds: Column | str, rate: Column | str) -> Column:
+def amount_from_seconds(seconds: str, rate: str) -> Column:
     """Billed amount seconds × rate / 3600, rounded half up to 6 places, DECIMAL(24,6)."""
-    s = _col(seconds).cast("decimal(20,0)")
-    r = _col(rate).cast("decimal(10,2)")
-    return F.round(s * r / F.lit(SECONDS_PER_HOUR).cast("decimal(4,0)"), 6).cast("decimal(24,6)")
+    return F.expr(_AMOUNT_SQL.replace("{s}", _name(seconds)).replace("{r}", _name(rate)))
 
 
 def display_name(first: Column | str = "first_name", last: Column | str = "last_name") -> Column:

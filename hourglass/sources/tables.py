@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,22 +18,41 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-@dataclass(frozen=True)
 class Tables:
-    """Lazy DataFrames of the four source tables, with declared schemas."""
+    """Lazy DataFrames of the four source tables, with declared schemas.
+
+    Built from a loader per table; a table is only read (and its plan only
+    built) when a report first uses it.
+    """
+
+    def __init__(self, **sources):
+        self._sources = sources
+        self._frames: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            source = self._sources[name]
+            self._frames[name] = source() if callable(source) else source
+        return self._frames[name]
 
-    user_details: DataFrame
-    project_details: DataFrame
-    project_user_mapping: DataFrame
-    timesheet: DataFrame
+    @property
+    def user_details(self) -> DataFrame:
+        return self._get("user_details")
+
+    @property
+    def project_details(self) -> DataFrame:
+        return self._get("project_details")
+
+    @property
+    def project_user_mapping(self) -> DataFrame:
+        return self._get("project_user_mapping")
+
+    @property
+    def timesheet(self) -> DataFrame:
+        return self._get("timesheet")
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {
-            "user_details": self.user_details,
-            "project_details": self.project_details,
-            "project_user_mapping": self.project_user_mapping,
-            "timesheet": self.timesheet,
-        }
+        return {name: self._get(name) for name in SCHEMAS}
 
 
 def table_path(root: str, name: str) -> str:
@@ -43,15 +60,19 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table stored as Parquet under ``root/<name>.parquet``."""
-    return conform(spark.read.parquet(table_path(root, name)), SCHEMAS[name])
+    """Read one source table stored as Parquet under ``root/<name>.parquet``.
+
+    The declared schema is given to the reader, so no job is spent inferring
+    it from file footers and only the declared columns are ever read.
+    """
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:
     """Read the four source tables from a folder of Parquet extracts."""
-    return Tables(**{name: read_table(spark, root, name) for name in SCHEMAS})
+    return Tables(**{name: (lambda n=name: read_table(spark, root, n)) for name in SCHEMAS})
 
 
 def tables_from_frames(frames: dict[str, DataFrame]) -> Tables:
     """Conform DataFrames from any source (JDBC, tests, streams) to the schemas."""
-    return Tables(**{name: conform(frames[name], SCHEMAS[name]) for name in SCHEMAS})
+    return Tables(**{name: (lambda n=name: conform(frames[n], SCHEMAS[n])) for name in SCHEMAS})

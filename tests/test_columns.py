@@ -6,7 +6,6 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from hourglass.functions.columns import (
     amount_from_seconds,
@@ -62,7 +61,7 @@ def test_duration_seconds_examples(spark):
 def test_duration_seconds_round_trip(spark, h, m, s, negative, frac):
     text = f"{'-' if negative else ''}{h:02d}:{m:02d}:{s:02d}{frac}"
     want = (-1 if negative else 1) * (3600 * h + 60 * m + s)
-    got = spark.range(1).select(duration_seconds(F.lit(text))).first()[0]
+    got = spark.createDataFrame([(text,)], "t string").select(duration_seconds("t")).first()[0]
     assert got == want
 
 
