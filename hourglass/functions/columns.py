@@ -26,9 +26,9 @@ SECONDS_PER_HOUR = 3600
 _DURATION_SQL = (
     "CASE WHEN {c} RLIKE '" + DURATION_PATTERN + "' THEN "
     "(CASE WHEN startswith({c}, '-') THEN -1 ELSE 1 END) * ("
-    "abs(CAST(split({c}, ':', 3)[0] AS BIGINT)) * 3600"
-    " + CAST(split({c}, ':', 3)[1] AS BIGINT) * 60"
-    " + CAST(substring(split({c}, ':', 3)[2], 1, 2) AS BIGINT)) END"
+    "abs(CAST(substring_index({c}, ':', 1) AS BIGINT)) * 3600"
+    " + CAST(substring_index(substring_index({c}, ':', 2), ':', -1) AS BIGINT) * 60"
+    " + CAST(substring(substring_index({c}, ':', -1), 1, 2) AS BIGINT)) END"
 )
 
 _HOURS_SQL = "CAST(round(CAST({s} AS DECIMAL(20,0)) / CAST(3600 AS DECIMAL(4,0)), 4) AS DECIMAL(18,4))"
@@ -55,9 +55,10 @@ def is_duration(column: str) -> Column:
 def duration_seconds(column: str) -> Column:
     """Whole seconds of a ``[-]H:MM:SS[.f]`` duration held in ``column``; NULL for anything else.
 
-    One regular-expression match validates the text; the parts are then taken
-    with a plain split on ``:`` (validated text always casts cleanly).  A
-    leading minus negates the whole duration; a fraction of a second is dropped.
+    One regular-expression match validates the text; the parts are then cut
+    out with ``substring_index`` (no further regular expressions, and
+    validated text always casts cleanly).  A leading minus negates the whole
+    duration; a fraction of a second is dropped.
     """
     return F.expr(_DURATION_SQL.replace("{c}", _name(column)))
 

@@ -5,6 +5,13 @@ entries by a key *before* any join, so the shuffle carries partial aggregates
 (Spark's map-side combine emits at most one row per key and task) instead of
 raw entries, and a hot key (the shared services pool, a double-submitted
 batch) is collapsed inside the scan task rather than landing on one reducer.
+
+Durations are text, and parsing text is the costliest per-row work of every
+report.  The same few durations ('08:00:00', '01:30:00', ...) recur millions
+of times, so the rollups first count entries per key and duration text, then
+parse each distinct text once per group and multiply by its count:
+sum(seconds(t)) over entries equals sum(count(t) * seconds(t)) over texts,
+with the same NULL behaviour.
 """
 
 from __future__ import annotations
@@ -69,22 +76,23 @@ def duplicate_time_entries(timesheet: DataFrame) -> DataFrame:
     )
 
 
+def _seconds_by_key(timesheet: DataFrame, keys: list[str]) -> DataFrame:
+    """Worked seconds and entry count per key, parsing each duration text once per group."""
+    per_text = timesheet.groupBy(*keys, "task_hours").agg(F.count(F.lit(1)).alias("n"))
+    return per_text.groupBy(*keys).agg(
+        F.sum(F.col("n") * duration_seconds("task_hours")).alias("seconds"),
+        F.sum("n").alias("entries"),
+    )
+
+
 def project_seconds(timesheet: DataFrame) -> DataFrame:
     """Summed worked seconds and entry count per project id, over every entry."""
-    return (
-        timesheet.select("project_id", duration_seconds("task_hours").alias("task_seconds"))
-        .groupBy("project_id")
-        .agg(F.sum("task_seconds").alias("seconds"), F.count(F.lit(1)).alias("entries"))
-    )
+    return _seconds_by_key(timesheet, ["project_id"])
 
 
 def user_seconds(timesheet: DataFrame) -> DataFrame:
     """Summed worked seconds and entry count per user id, over every entry."""
-    return (
-        timesheet.select("user_id", duration_seconds("task_hours").alias("task_seconds"))
-        .groupBy("user_id")
-        .agg(F.sum("task_seconds").alias("seconds"), F.count(F.lit(1)).alias("entries"))
-    )
+    return _seconds_by_key(timesheet, ["user_id"])
 
 
 def pair_seconds(timesheet: DataFrame, by_month: bool = False) -> DataFrame:
@@ -98,11 +106,7 @@ def pair_seconds(timesheet: DataFrame, by_month: bool = False) -> DataFrame:
     if by_month:
         e = e.where(F.col("task_date").isNotNull()).withColumn("month", month_start("task_date"))
         keys = ["month", *keys]
-    return (
-        e.select(*keys, duration_seconds("task_hours").alias("task_seconds"))
-        .groupBy(*keys)
-        .agg(F.sum("task_seconds").alias("seconds"), F.count(F.lit(1)).alias("entries"))
-    )
+    return _seconds_by_key(e, keys)
 
 
 def period_pairs(timesheet: DataFrame, start: dt.date, end: dt.date, by_month: bool = False) -> DataFrame:
@@ -119,23 +123,20 @@ def period_pairs(timesheet: DataFrame, start: dt.date, end: dt.date, by_month: b
     if by_month:
         e = e.withColumn("month", month_start("task_date"))
         keys = ["user_id", "month", "project_id"]
-    approved = flag_is("status", 1)
-    return (
-        e.select(
-            *keys,
-            "task_date",
-            duration_seconds("task_hours").alias("task_seconds"),
-            F.when(approved, duration_seconds("calc_allocated_hours")).alias("allocated_seconds"),
-            approved.alias("approved"),
-        )
-        .groupBy(*keys)
-        .agg(
-            F.sum("task_seconds").alias("seconds"),
-            F.sum("allocated_seconds").alias("allocated"),
-            F.count(F.when(F.col("approved"), F.lit(1))).alias("approved"),
-            F.min("task_date").alias("first_date"),
-            F.max("task_date").alias("last_date"),
-        )
+    per_text = e.groupBy(
+        *keys, "task_hours", "calc_allocated_hours", flag_is("status", 1).alias("is_approved")
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("task_date").alias("first_date"),
+        F.max("task_date").alias("last_date"),
+    )
+    approved_n = F.when(F.col("is_approved"), F.col("n"))
+    return per_text.groupBy(*keys).agg(
+        F.sum(F.col("n") * duration_seconds("task_hours")).alias("seconds"),
+        F.sum(approved_n * duration_seconds("calc_allocated_hours")).alias("allocated"),
+        F.coalesce(F.sum(approved_n), F.lit(0).cast("bigint")).alias("approved"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
 
 
