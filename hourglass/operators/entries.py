@@ -8,10 +8,12 @@ batch) is collapsed inside the scan task rather than landing on one reducer.
 
 Durations are text, and parsing text is the costliest per-row work of every
 report.  The same few durations ('08:00:00', '01:30:00', ...) recur millions
-of times, so the rollups first count entries per key and duration text, then
-parse each distinct text once per group and multiply by its count:
-sum(seconds(t)) over entries equals sum(count(t) * seconds(t)) over texts,
-with the same NULL behaviour.
+of times, so the lifetime rollups (per project, per employee, per pair) first
+count entries per key and duration text, then parse each distinct text once
+per group and multiply by its count: sum(seconds(t)) over entries equals
+sum(count(t) * seconds(t)) over texts, with the same NULL behaviour.  Keys
+that also carry a month or a period's dates are too fine for that to pay
+off (measured), so those rollups parse each entry directly.
 """
 
 from __future__ import annotations
@@ -76,8 +78,18 @@ def duplicate_time_entries(timesheet: DataFrame) -> DataFrame:
     )
 
 
-def _seconds_by_key(timesheet: DataFrame, keys: list[str]) -> DataFrame:
-    """Worked seconds and entry count per key, parsing each duration text once per group."""
+def _seconds_by_key(timesheet: DataFrame, keys: list[str], once_per_text: bool = True) -> DataFrame:
+    """Worked seconds and entry count per key.
+
+    With ``once_per_text`` each distinct duration text is parsed once per
+    group instead of once per entry.
+    """
+    if not once_per_text:
+        return (
+            timesheet.select(*keys, duration_seconds("task_hours").alias("task_seconds"))
+            .groupBy(*keys)
+            .agg(F.sum("task_seconds").alias("seconds"), F.count(F.lit(1)).alias("entries"))
+        )
     per_text = timesheet.groupBy(*keys, "task_hours").agg(F.count(F.lit(1)).alias("n"))
     return per_text.groupBy(*keys).agg(
         F.sum(F.col("n") * duration_seconds("task_hours")).alias("seconds"),
@@ -106,7 +118,7 @@ def pair_seconds(timesheet: DataFrame, by_month: bool = False) -> DataFrame:
     if by_month:
         e = e.where(F.col("task_date").isNotNull()).withColumn("month", month_start("task_date"))
         keys = ["month", *keys]
-    return _seconds_by_key(e, keys)
+    return _seconds_by_key(e, keys, once_per_text=not by_month)
 
 
 def period_pairs(timesheet: DataFrame, start: dt.date, end: dt.date, by_month: bool = False) -> DataFrame:
@@ -123,20 +135,23 @@ def period_pairs(timesheet: DataFrame, start: dt.date, end: dt.date, by_month: b
     if by_month:
         e = e.withColumn("month", month_start("task_date"))
         keys = ["user_id", "month", "project_id"]
-    per_text = e.groupBy(
-        *keys, "task_hours", "calc_allocated_hours", flag_is("status", 1).alias("is_approved")
-    ).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("task_date").alias("first_date"),
-        F.max("task_date").alias("last_date"),
-    )
-    approved_n = F.when(F.col("is_approved"), F.col("n"))
-    return per_text.groupBy(*keys).agg(
-        F.sum(F.col("n") * duration_seconds("task_hours")).alias("seconds"),
-        F.sum(approved_n * duration_seconds("calc_allocated_hours")).alias("allocated"),
-        F.coalesce(F.sum(approved_n), F.lit(0).cast("bigint")).alias("approved"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
+    approved = flag_is("status", 1)
+    return (
+        e.select(
+            *keys,
+            "task_date",
+            duration_seconds("task_hours").alias("task_seconds"),
+            F.when(approved, duration_seconds("calc_allocated_hours")).alias("allocated_seconds"),
+            approved.alias("approved"),
+        )
+        .groupBy(*keys)
+        .agg(
+            F.sum("task_seconds").alias("seconds"),
+            F.sum("allocated_seconds").alias("allocated"),
+            F.count(F.when(F.col("approved"), F.lit(1))).alias("approved"),
+            F.min("task_date").alias("first_date"),
+            F.max("task_date").alias("last_date"),
+        )
     )
 
 
