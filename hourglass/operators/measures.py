@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.functions.columns import (
@@ -43,6 +43,20 @@ def drop_matching(rollup: DataFrame, keys: DataFrame, on: list[str] | str) -> Da
     return rollup.join(marked, on, "left").where(F.col("_matched").isNull()).drop("_matched")
 
 
+def with_group_total(df: DataFrame, keys: list[str], value: str, total: str) -> DataFrame:
+    """Each row of ``df`` with the sum of ``value`` over its group of ``keys``.
+
+    The same numbers as ``sum(value) OVER (PARTITION BY keys)``, computed as a
+    partial aggregate joined back on the keys: a window would put every row of
+    one group in one task, so a project with a large team (the shared services
+    pool) would skew it, while the aggregate collapses map-side and the join
+    is broadcast or skew-split by adaptive execution.  Both branches read the
+    same shuffle of ``df``.
+    """
+    totals = df.groupBy(*keys).agg(F.sum(value).alias(total))
+    return df.join(totals, keys)
+
+
 def _category_of_projects(project_details: DataFrame) -> DataFrame:
     return project_details.select("project_id", utilization_category().alias("category"))
 
@@ -152,15 +166,10 @@ def project_employee_hours(timesheet: DataFrame, project_details: DataFrame, use
 
 
 def project_total_hours(timesheet: DataFrame, project_details: DataFrame, user_details: DataFrame) -> DataFrame:
-    """As project_employee_hours, each row also carrying its project's total.
-
-    The window partitions the pair rollup, at most one row per employee of a
-    project, so a project with many entries cannot skew it.
-    """
-    w = Window.partitionBy("project_id")
+    """As project_employee_hours, each row also carrying its project's total."""
+    pairs = known_billable_pairs(timesheet, project_details, user_details)
     return (
-        known_billable_pairs(timesheet, project_details, user_details)
-        .withColumn("project_seconds", F.sum("seconds").over(w))
+        with_group_total(pairs, ["project_id"], "seconds", "project_seconds")
         .select(
             "project_id",
             "user_id",

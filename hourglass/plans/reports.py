@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.functions.columns import (
@@ -32,7 +32,7 @@ from hourglass.functions.columns import (
 from hourglass.functions.periods import month_end, parse_months, parse_period
 from hourglass.operators.entries import project_seconds
 from hourglass.operators.lookups import employee_project_rates, project_assignment_rates, roster
-from hourglass.operators.measures import known_billable_pairs, user_period_measures
+from hourglass.operators.measures import known_billable_pairs, user_period_measures, with_group_total
 from hourglass.sources.tables import Tables
 
 PROJECT_SUMMARY_COLUMNS = [
@@ -182,11 +182,9 @@ def project_billing(tables: Tables) -> DataFrame:
     join, so duplicated assignments never multiply hours.
     """
     rates = employee_project_rates(tables.project_user_mapping).select("project_id", "user_id", "hourly_rate")
-    w = Window.partitionBy("project_id")
+    priced = _billing_pairs(tables).join(rates, ["project_id", "user_id"], "left")
     return (
-        _billing_pairs(tables)
-        .join(rates, ["project_id", "user_id"], "left")
-        .withColumn("project_seconds", F.sum("seconds").over(w))
+        with_group_total(priced, ["project_id"], "seconds", "project_seconds")
         .select(
             F.col("project_name").alias("Project_name"),
             "Employee_name",
@@ -207,13 +205,12 @@ def project_billing_as_written(tables: Tables) -> DataFrame:
     without assignment rows are absent, as in the source query.
     """
     per_project = project_assignment_rates(tables.project_user_mapping)
-    w = Window.partitionBy("project_id")
     scaled = (
         _billing_pairs(tables)
         .join(per_project, "project_id")
         .withColumn("scaled_seconds", F.col("assignments") * F.col("seconds"))
     )
-    return scaled.withColumn("project_seconds", F.sum("scaled_seconds").over(w)).select(
+    return with_group_total(scaled, ["project_id"], "scaled_seconds", "project_seconds").select(
         F.col("project_name").alias("Project_name"),
         "Employee_name",
         hours_from_seconds("scaled_seconds").alias("Hours_logged_for_billable_utilization_for_project"),
@@ -228,12 +225,11 @@ def project_billing_monthly(
     """The corrected billing figures per calendar month of the work, for monthly invoices."""
     first, last = parse_months(first_month, last_month)
     rates = employee_project_rates(tables.project_user_mapping).select("project_id", "user_id", "hourly_rate")
-    w = Window.partitionBy("month", "project_id")
     ts = tables.timesheet.where(F.col("task_date").between(F.lit(first), F.lit(month_end(last))))
     pairs = known_billable_pairs(ts, tables.project_details, tables.user_details, by_month=True)
+    priced = pairs.join(rates, ["project_id", "user_id"], "left")
     return (
-        pairs.join(rates, ["project_id", "user_id"], "left")
-        .withColumn("project_seconds", F.sum("seconds").over(w))
+        with_group_total(priced, ["month", "project_id"], "seconds", "project_seconds")
         .select(
             "month",
             "project_id",

@@ -11,6 +11,12 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan(df):
+    """The physical plan as adaptive execution finished it (shared shuffles reused)."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 @pytest.fixture(scope="module")
 def tables(spark, data_dir):
     return load_tables(spark, f"{data_dir}/sf0.001")
@@ -28,7 +34,8 @@ REPORTS = {
 
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_one_fact_scan_and_no_python(tables, name):
-    text = plan(REPORTS[name](tables))
+    text = final_plan(REPORTS[name](tables))
+    assert "isFinalPlan=true" in text
     assert text.count("timesheet.parquet") == 1, text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
