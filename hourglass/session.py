@@ -41,12 +41,15 @@ def ensure_shared_folder(spark: SparkSession) -> str:
     """The shared checkpoint folder; on a single machine without one, make one.
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can
-    reach and it is used as is.  Only when the session names none (a local
-    run) is a fresh local folder created and set.
+    reach and it is used as is; a cluster session without it is an error,
+    since a folder local to the driver machine is not visible to executors.
+    Only a local session without the setting gets a fresh local folder.
     """
     folder = shared_folder(spark)
     if folder:
         return folder
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
     folder = tempfile.mkdtemp(prefix="hourglass-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
