@@ -1,4 +1,4 @@
-"""Every job against its reference SQL, run by DuckDB over the same Parquet tables.
+"""Every job against SQL that states its expected result, run by DuckDB over the same Parquet tables.
 
 The SQL is written independently of the Spark code (correlated subqueries,
 a real many-to-many join for the as-written billing, regular expressions for
@@ -68,7 +68,7 @@ def duck(tables_dir):
 
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,package,sql_name", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, table_set, job, package, sql_name):
+def test_job_matches_expected_sql(spark, data_dir, table_set, job, package, sql_name):
     tables_dir = f"{data_dir}/{table_set}"
     sql = resources.files(package).joinpath(f"{sql_name}.sql").read_text(encoding="utf-8")
     expected = Counter(tuple(r) for r in duck(tables_dir).execute(sql).fetchall())
