@@ -58,6 +58,10 @@ def blank_filled_utilization(spark: SparkSession, tables_root: str) -> DataFrame
     return reports.blank_filled_utilization(load_tables(spark, tables_root), START, END)
 
 
+def project_budget_burn(spark: SparkSession, tables_root: str) -> DataFrame:
+    return reports.project_budget_burn(load_tables(spark, tables_root))
+
+
 # Building blocks
 
 

@@ -107,6 +107,11 @@ def user_seconds(timesheet: DataFrame) -> DataFrame:
     return _seconds_by_key(timesheet, ["user_id"])
 
 
+def entry_pairs(timesheet: DataFrame) -> DataFrame:
+    """Worked seconds and entry count per (project_id, user_id) as stored, NULL ids included."""
+    return _seconds_by_key(timesheet, ["project_id", "user_id"])
+
+
 def pair_seconds(timesheet: DataFrame, by_month: bool = False) -> DataFrame:
     """Worked seconds and entry count per (project_id, user_id), both non-NULL.
 

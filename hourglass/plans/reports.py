@@ -30,7 +30,7 @@ from hourglass.functions.columns import (
     name_order_key,
 )
 from hourglass.functions.periods import month_end, parse_months, parse_period
-from hourglass.operators.entries import project_seconds
+from hourglass.operators.entries import entry_pairs, project_seconds
 from hourglass.operators.lookups import employee_project_rates, project_assignment_rates, roster
 from hourglass.operators.measures import known_billable_pairs, user_period_measures, with_group_total
 from hourglass.sources.tables import Tables
@@ -264,3 +264,54 @@ def blank_filled_utilization(tables: Tables, start: dt.date | str, end: dt.date
         "Employee_Name",
         *[blank_if_null(c).alias(c) for c in UTILIZATION_COLUMNS[1:]],
     )
+
+
+def project_budget_burn(tables: Tables) -> DataFrame:
+    """Every project's logged hours and billed amount against its planned hours and budget.
+
+    ``logged_hours`` counts every entry of the project (any user, date or
+    status), as the project summary does; ``billed_amount`` sums the amounts
+    of the corrected billing report for the project (billable projects only,
+    NULL when no employee has a rate).  The remaining figures are planned
+    minus used, NULL when either side is; ``over_plan`` is true when hours or
+    amount exceed the plan.  Both measures come from one rollup of the
+    entries per (project, user) and one aggregate per project, so the
+    entries are read once.
+    """
+    rollup = entry_pairs(tables.timesheet)
+    users = tables.user_details.select("user_id", F.lit(True).alias("known_user"))
+    billable = tables.project_details.where(flag_is("billable", 1)).select(
+        "project_id", F.lit(True).alias("billable_project")
+    )
+    rates = employee_project_rates(tables.project_user_mapping).select("project_id", "user_id", "hourly_rate")
+    priced = F.col("known_user") & F.col("billable_project")
+    per_project = (
+        rollup.join(users, "user_id", "left")
+        .join(billable, "project_id", "left")
+        .join(rates, ["project_id", "user_id"], "left")
+        .groupBy("project_id")
+        .agg(
+            F.sum("seconds").alias("logged_seconds"),
+            F.sum(F.when(priced, amount_from_seconds("seconds", "hourly_rate"))).cast("decimal(24,6)").alias(
+                "billed_amount"
+            ),
+        )
+    )
+    df = (
+        tables.project_details.select("project_id", "project_name", "total_hours", "budget")
+        .join(per_project, "project_id", "left")
+        .withColumn("logged_hours", hours_from_seconds("logged_seconds"))
+    )
+    hours_left = (F.col("total_hours").cast("decimal(18,4)") - F.col("logged_hours")).cast("decimal(19,4)")
+    budget_left = (F.col("budget").cast("decimal(24,6)") - F.col("billed_amount")).cast("decimal(25,6)")
+    return df.select(
+        "project_id",
+        "project_name",
+        "total_hours",
+        "logged_hours",
+        hours_left.alias("hours_remaining"),
+        "budget",
+        "billed_amount",
+        budget_left.alias("budget_remaining"),
+        ((F.coalesce(hours_left < 0, F.lit(False))) | (F.coalesce(budget_left < 0, F.lit(False)))).alias("over_plan"),
+    )

@@ -26,6 +26,7 @@ CASES = [
     (jobs.project_billing_monthly, PLANS, "project_billing_monthly"),
     (jobs.blank_filled_project_summary, PLANS, "blank_filled_project_summary"),
     (jobs.blank_filled_utilization, PLANS, "blank_filled_utilization"),
+    (jobs.project_budget_burn, PLANS, "project_budget_burn"),
     (jobs.report_export_csv, PLANS, "project_summary_csv_text"),
     (jobs.snapshot_overwrite, PLANS, "employee_utilization"),
     (jobs.report_refresh, PLANS, "report_row_counts"),

@@ -63,3 +63,18 @@ def test_blank_filled_project_summary(tables):
     assert beacon[10] == "30.0000"
     assert got[-1][10] == ""
     assert got[0][2] == "100"
+
+
+def test_project_budget_burn(tables):
+    from decimal import Decimal as D
+
+    got = {r.project_id: r for r in reports.project_budget_burn(tables).collect()}
+    atlas = got[10]
+    assert (atlas.logged_hours, atlas.hours_remaining) == (D("8.8333"), D("91.1667"))
+    assert (atlas.billed_amount, atlas.budget_remaining) == (D("768.333333"), D("4231.666667"))
+    assert atlas.over_plan is False
+    assert (got[50].logged_hours, got[50].billed_amount, got[50].budget_remaining) == (D("2.0000"), None, None)
+    assert (got[40].logged_hours, got[40].hours_remaining) == (None, None)
+    assert (got[20].hours_remaining, got[20].billed_amount) == (None, None)
+    assert got[30].hours_remaining == D("37.0000")
+    assert len(got) == 5

@@ -29,6 +29,7 @@ REPORTS = {
     "project_billing_as_written": lambda t: reports.project_billing_as_written(t),
     "employee_utilization_monthly": lambda t: reports.employee_utilization_monthly(t, "2021-01", "2024-12"),
     "project_billing_monthly": lambda t: reports.project_billing_monthly(t, "2021-01", "2024-12"),
+    "project_budget_burn": lambda t: reports.project_budget_burn(t),
 }
 
 
