@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from hourglass.functions.columns import (
     duration_seconds,
     flag_is,
-    hours_from_seconds,
     in_period,
     is_duration,
     month_start,
@@ -159,6 +158,3 @@ def period_pairs(timesheet: DataFrame, start: dt.date, end: dt.date, by_month: b
         )
     )
 
-
-def with_hours(df: DataFrame, seconds: str = "seconds", hours: str = "hours") -> DataFrame:
-    return df.withColumn(hours, hours_from_seconds(seconds))
