@@ -158,3 +158,31 @@ def period_pairs(timesheet: DataFrame, start: dt.date, end: dt.date, by_month: b
         )
     )
 
+
+def combined_pairs(timesheet: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """One rollup per (project_id, user_id) as stored, NULL ids included, serving all three reports.
+
+    Lifetime worked ``seconds`` (project summary, billing) and the period's
+    measures (utilization): ``period_seconds``, ``period_allocated`` (status
+    1 only), ``first_date`` and ``last_date``.  Measures without input stay
+    NULL, so a pair without entries in the period adds nothing to it.
+    """
+    inside = F.coalesce(in_period("task_date", start, end), F.lit(False))
+    return (
+        timesheet.select(
+            "project_id",
+            "user_id",
+            F.when(inside, F.col("task_date")).alias("period_date"),
+            duration_seconds("task_hours").alias("task_seconds"),
+            inside.alias("inside"),
+            F.when(inside & flag_is("status", 1), duration_seconds("calc_allocated_hours")).alias("allocated"),
+        )
+        .groupBy("project_id", "user_id")
+        .agg(
+            F.sum("task_seconds").alias("seconds"),
+            F.sum(F.when(F.col("inside"), F.col("task_seconds"))).alias("period_seconds"),
+            F.sum("allocated").alias("period_allocated"),
+            F.min("period_date").alias("first_date"),
+            F.max("period_date").alias("last_date"),
+        )
+    )

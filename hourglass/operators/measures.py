@@ -77,6 +77,15 @@ def user_period_measures(
     """
     keys = ["user_id", "month"] if by_month else ["user_id"]
     pairs = period_pairs(timesheet, start, end, by_month=by_month)
+    return user_measures_from_pairs(pairs, project_details, keys)
+
+
+def user_measures_from_pairs(pairs: DataFrame, project_details: DataFrame, keys: list[str]) -> DataFrame:
+    """The five utilization measures per ``keys`` from a per-project rollup.
+
+    ``pairs`` carries ``keys``, project_id, seconds, allocated, first_date and
+    last_date, one row per user (and month) and project.
+    """
     joined = pairs.join(_category_of_projects(project_details), "project_id", "left")
     return joined.groupBy(*keys).agg(
         F.sum(F.when(F.col("category") == BILLABLE, F.col("seconds"))).alias("billable_seconds"),

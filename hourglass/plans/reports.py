@@ -67,14 +67,17 @@ BILLING_COLUMNS = [
 ]
 
 
-def project_summary(tables: Tables, ordered: bool = True) -> DataFrame:
+def project_summary(tables: Tables, ordered: bool = True, project_totals: DataFrame | None = None) -> DataFrame:
     """One row per manager assignment (manager = 1) of a known project and user.
 
     A project with two managers, or a repeated assignment row, appears twice
     with its full hours on both rows; a project without a manager is absent.
     Hours cover every entry of the project: any user, date or status.
+    ``project_totals`` (project_id, seconds) may be given when already computed.
     """
-    hours = project_seconds(tables.timesheet).select("project_id", "seconds")
+    if project_totals is None:
+        project_totals = project_seconds(tables.timesheet)
+    hours = project_totals.select("project_id", "seconds")
     managers = tables.project_user_mapping.where(flag_is("manager", 1)).select("project_id", "user_id")
     users = tables.user_details.select("user_id", display_name().alias("Manager"))
     projects = tables.project_details
@@ -106,10 +109,16 @@ def project_summary(tables: Tables, ordered: bool = True) -> DataFrame:
 
 
 def utilization_rows(
-    tables: Tables, start: dt.date | str, end: dt.date | str, keep_user_id: bool = False
+    tables: Tables,
+    start: dt.date | str,
+    end: dt.date | str,
+    keep_user_id: bool = False,
+    measures: DataFrame | None = None,
 ) -> DataFrame:
+    """Utilization per active employee; ``measures`` per user may be given when already computed."""
     start, end = parse_period(start, end)
-    measures = user_period_measures(tables.timesheet, tables.project_details, start, end)
+    if measures is None:
+        measures = user_period_measures(tables.timesheet, tables.project_details, start, end)
     cols = ["user_id"] if keep_user_id else []
     return roster(tables.user_details).join(measures, "user_id", "left").select(
         *cols,
@@ -162,27 +171,30 @@ def employee_utilization_monthly(
     )
 
 
-def _billing_pairs(tables: Tables, by_month: bool = False) -> DataFrame:
+def _billing_pairs(tables: Tables, by_month: bool = False, pairs: DataFrame | None = None) -> DataFrame:
     """Pair rollup with the project name and employee display name."""
     projects = tables.project_details.select("project_id", "project_name")
     users = tables.user_details.select("user_id", display_name().alias("Employee_name"))
+    if pairs is None:
+        pairs = known_billable_pairs(tables.timesheet, tables.project_details, tables.user_details, by_month=by_month)
     return (
-        known_billable_pairs(tables.timesheet, tables.project_details, tables.user_details, by_month=by_month)
-        .join(projects, "project_id")
+        pairs.join(projects, "project_id")
         .join(users, "user_id")
     )
 
 
-def project_billing(tables: Tables) -> DataFrame:
+def project_billing(tables: Tables, pairs: DataFrame | None = None) -> DataFrame:
     """Hours and amount per billable project and known employee, at the pair's own rate.
 
     The rate is the lowest non-NULL ``hourly_rate`` of the assignment rows of
     that project and employee; time without an assignment keeps its hours and
     has a NULL amount.  The bridge is reduced to one row per pair before the
-    join, so duplicated assignments never multiply hours.
+    join, so duplicated assignments never multiply hours.  ``pairs``
+    (project_id, user_id, seconds) of billable projects and known users may
+    be given when already computed.
     """
     rates = employee_project_rates(tables.project_user_mapping).select("project_id", "user_id", "hourly_rate")
-    priced = _billing_pairs(tables).join(rates, ["project_id", "user_id"], "left")
+    priced = _billing_pairs(tables, pairs=pairs).join(rates, ["project_id", "user_id"], "left")
     return (
         with_group_total(priced, ["project_id"], "seconds", "project_seconds")
         .select(
