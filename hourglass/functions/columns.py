@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 # from 00 to 59, an optional fraction that is dropped.  Hours may exceed 24
 # (MySQL durations reach 838:59:59); more than 15 digits of hours could not be
 # held as seconds in a BIGINT, so such text is not a duration.
-DURATION_PATTERN = r"^-?[0-9]{1,15}:[0-5][0-9]:[0-5][0-9]([.][0-9]+)?$"
+# The text must end right after the last digit: Java's "$" would also accept a
+# trailing line break, so the pattern ends with "\z" (escaped for SQL text).
+DURATION_PATTERN = r"^-?[0-9]{1,15}:[0-5][0-9]:[0-5][0-9]([.][0-9]+)?\\z"
 
 SECONDS_PER_HOUR = 3600
 

@@ -35,6 +35,8 @@ DURATIONS = [
     ("", None),
     (" 01:00:00", None),
     ("01:00:00 ", None),
+    ("01:00:00\n", None),
+    ("\n01:00:00", None),
     ("+01:00:00", None),
     ("01:00:00.", None),
     ("--01:00:00", None),
@@ -110,3 +112,35 @@ def test_months():
     assert month_end(dt.date(2024, 12, 1)) == dt.date(2024, 12, 31)
     with pytest.raises(PeriodError):
         parse_months("2021-13", "2021-12")
+
+
+def _python_seconds(text):
+    """Plain-Python statement of the duration rule, for comparison."""
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"(-?)([0-9]{1,15}):([0-5][0-9]):([0-5][0-9])(\.[0-9]+)?", text)
+    if not m:
+        return None
+    value = int(m.group(2)) * 3600 + int(m.group(3)) * 60 + int(m.group(4))
+    return -value if m.group(1) else value
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet="0123456789:-.5 h\n", min_size=0, max_size=12), min_size=1, max_size=60))
+def test_duration_seconds_matches_plain_rule(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(duration_seconds("t")).collect()]
+    assert got == [_python_seconds(t) for t in texts]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.integers(min_value=-10**9, max_value=10**9), min_size=1, max_size=40))
+def test_hours_round_half_up_like_decimal(spark, seconds):
+    from decimal import ROUND_HALF_UP
+
+    df = spark.createDataFrame([(s,) for s in seconds], "s bigint")
+    got = [r[0] for r in df.select(hours_from_seconds("s")).collect()]
+    want = [(Decimal(s) / Decimal(3600)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP) for s in seconds]
+    assert got == want
