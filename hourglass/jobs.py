@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourglass.functions.columns import name_order_key
 from hourglass.functions.periods import DEFAULT_MONTHS, DEFAULT_PERIOD
 from hourglass.operators import entries, lookups, measures
 from hourglass.plans import publish, reports
@@ -23,23 +24,34 @@ START, END = DEFAULT_PERIOD
 FIRST_MONTH, LAST_MONTH = DEFAULT_MONTHS
 
 
-# Reports
+# Reports.  The published reports replace their snapshot whole and return
+# what the snapshot then holds.
+
+
+def _published(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    root = work_folder(spark, "snapshots")
+    publish.publish_snapshot(report, root, name)
+    return publish.read_snapshot(spark, root, name)
 
 
 def project_summary(spark: SparkSession, tables_root: str) -> DataFrame:
-    return reports.project_summary(load_tables(spark, tables_root))
+    """Publish the project summary and return it in name order."""
+    snapshot = _published(spark, reports.project_summary(load_tables(spark, tables_root)), "project_summary")
+    return snapshot.orderBy(name_order_key("Project_name").asc_nulls_first())
 
 
 def employee_utilization(spark: SparkSession, tables_root: str) -> DataFrame:
-    return reports.employee_utilization(load_tables(spark, tables_root), START, END)
+    report = reports.employee_utilization(load_tables(spark, tables_root), START, END)
+    return _published(spark, report, "employee_utilization")
 
 
 def project_billing(spark: SparkSession, tables_root: str) -> DataFrame:
-    return reports.project_billing(load_tables(spark, tables_root))
+    return _published(spark, reports.project_billing(load_tables(spark, tables_root)), "project_billing")
 
 
 def project_billing_as_written(spark: SparkSession, tables_root: str) -> DataFrame:
-    return reports.project_billing_as_written(load_tables(spark, tables_root))
+    report = reports.project_billing_as_written(load_tables(spark, tables_root))
+    return _published(spark, report, "project_billing")
 
 
 def employee_utilization_monthly(spark: SparkSession, tables_root: str) -> DataFrame:
@@ -55,7 +67,9 @@ def blank_filled_project_summary(spark: SparkSession, tables_root: str) -> DataF
 
 
 def blank_filled_utilization(spark: SparkSession, tables_root: str) -> DataFrame:
-    return reports.blank_filled_utilization(load_tables(spark, tables_root), START, END)
+    """Publish utilization as text with blanks, as the published report shows it."""
+    report = reports.blank_filled_utilization(load_tables(spark, tables_root), START, END)
+    return _published(spark, report, "employee_utilization")
 
 
 def project_budget_burn(spark: SparkSession, tables_root: str) -> DataFrame:
