@@ -3,8 +3,11 @@
 import os
 from collections import Counter
 
+import pytest
+
 from hourglass.operators.measures import project_hours
 from hourglass.plans import reports
+from hourglass.plans.publish import STAGING
 from hourglass.sources.tables import load_tables, read_table
 from hourglass.streaming import totals
 
@@ -67,3 +70,29 @@ def test_view_before_any_entry(spark, data_dir, scratch):
     rows = view.collect()
     assert len(rows) == tables.project_details.count()
     assert all(r.seconds is None for r in rows)
+
+
+def test_stream_failing_mid_way_resumes_without_recount(spark, data_dir, scratch):
+    tables = load_tables(spark, f"{data_dir}/sf0.001")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    parts = split_entries(spark, data_dir, 3)
+    checkpoint, sink = os.path.join(scratch, "ckpt"), os.path.join(scratch, "tables")
+    land(parts[0], scratch, landing, 0)
+    totals.update_project_hours(spark, landing, checkpoint, sink)
+
+    # A plain file where the sink stages its writes makes the next batch fail.
+    blocker = os.path.join(sink, STAGING)
+    os.rename(blocker, blocker + ".moved")
+    with open(blocker, "w") as fh:
+        fh.write("blocks the sink")
+    land(parts[1], scratch, landing, 1)
+    with pytest.raises(Exception):
+        totals.update_project_hours(spark, landing, checkpoint, sink)
+    os.remove(blocker)
+
+    land(parts[2], scratch, landing, 2)
+    totals.update_project_hours(spark, landing, checkpoint, sink)
+    got = Counter(tuple(r) for r in totals.project_hours_view(spark, tables.project_details, sink).collect())
+    want = Counter(tuple(r) for r in project_hours(tables.project_details, tables.timesheet).collect())
+    assert got == want
