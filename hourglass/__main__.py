@@ -54,7 +54,6 @@ def _parser() -> argparse.ArgumentParser:
 
     s = sub.add_parser("stream", help="consume new time entry files and publish totals")
     s.add_argument("--source", required=True, help="folder or glob of time entry Parquet files")
-    s.add_argument("--tables", required=True, help="folder with project_details.parquet and user_details.parquet")
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--sink", required=True)
     s.add_argument("--totals", choices=["project_hours", "employee_utilization"], default="project_hours")
@@ -92,13 +91,10 @@ def main(argv: list[str] | None = None) -> int:
         db = Database(url=args.url, properties=props, quote=args.quote)
         extract_sources(spark, db, args.out, args.slices).show(truncate=False)
     elif args.command == "stream":
-        tables = load_tables(spark, args.tables)
         if args.totals == "project_hours":
             totals.update_project_hours(spark, args.source, args.checkpoint, args.sink)
         else:
-            totals.update_employee_utilization(
-                spark, args.source, tables.project_details, start, end, args.checkpoint, args.sink
-            )
+            totals.update_employee_utilization(spark, args.source, start, end, args.checkpoint, args.sink)
     return 0
 
 

@@ -245,7 +245,5 @@ def employee_utilization_stream(spark: SparkSession, tables_root: str) -> DataFr
     """Consume the time entry files as a stream and return utilization for the default period."""
     tables = load_tables(spark, tables_root)
     run = work_folder(spark, "utilization-stream")
-    totals.update_employee_utilization(
-        spark, _entry_files(tables_root), tables.project_details, START, END, f"{run}/checkpoint", f"{run}/tables"
-    )
-    return totals.employee_utilization_view(spark, tables.user_details, f"{run}/tables")
+    totals.update_employee_utilization(spark, _entry_files(tables_root), START, END, f"{run}/checkpoint", f"{run}/tables")
+    return totals.employee_utilization_view(spark, tables.user_details, tables.project_details, f"{run}/tables")

@@ -7,10 +7,10 @@ store; each micro-batch publishes the complete aggregate table as a snapshot
 table again).  The checkpoint records which files have been consumed, so a job
 that stops at any point resumes without losing or recounting an entry.
 
-No watermark is used: the aggregates are keyed by project or employee, not by
-event time, so back-dated entries count however late they arrive, and the
-state holds one row per key, bounded by the number of projects or employees
-rather than by the number of entries.
+No watermark is used: the aggregates are keyed by project or employee (and
+project), not by event time, so back-dated entries count however late they
+arrive, and the state holds one row per key, bounded by the number of
+projects or assignments rather than by the number of entries.
 """
 
 from __future__ import annotations
@@ -20,17 +20,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.functions.columns import (
-    BILLABLE,
-    NON_BILLABLE_UTILIZATION,
-    duration_seconds,
-    flag_is,
-    hours_from_seconds,
-    in_period,
-    utilization_category,
-)
+from hourglass.functions.columns import duration_seconds, flag_is, hours_from_seconds, in_period
 from hourglass.functions.periods import parse_period
 from hourglass.operators.lookups import roster
+from hourglass.operators.measures import user_measures_from_pairs
 from hourglass.plans.publish import filesystem, publish_snapshot, read_snapshot, snapshot_path
 from hourglass.sources.schemas import TIMESHEET
 
@@ -97,54 +90,52 @@ def project_hours_view(spark: SparkSession, project_details: DataFrame, sink_roo
 def update_employee_utilization(
     spark: SparkSession,
     source: str,
-    project_details: DataFrame,
     start: dt.date | str,
     end: dt.date | str,
     checkpoint: str,
     sink_root: str,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Consume new entry files and publish per-employee utilization for a fixed period.
+    """Consume new entry files and publish per (employee, project) measures for a fixed period.
 
-    Each entry is joined to its project's category as it arrives (a
-    stream-to-table left join, so entries on unknown projects still count for
-    dates and allocated time).
+    The state holds one row per employee and project with entries in the
+    period; project categories are applied when the view is read, so the
+    stream never joins arriving entries to the project table and the view
+    always uses the projects' current flags, as the batch report does.
     """
     start, end = parse_period(start, end)
-    categories = project_details.select("project_id", utilization_category().alias("category"))
+    approved = flag_is("status", 1)
     entries = (
         read_entry_stream(spark, source, max_files_per_trigger)
         .where(in_period("task_date", start, end) & F.col("user_id").isNotNull())
-        .join(categories, "project_id", "left")
         .select(
             "user_id",
+            "project_id",
             "task_date",
-            "category",
             duration_seconds("task_hours").alias("task_seconds"),
-            F.when(flag_is("status", 1), duration_seconds("calc_allocated_hours")).alias("allocated"),
+            F.when(approved, duration_seconds("calc_allocated_hours")).alias("allocated_seconds"),
         )
     )
-    totals = entries.groupBy("user_id").agg(
-        F.sum(F.when(F.col("category") == BILLABLE, F.col("task_seconds"))).alias("billable_seconds"),
-        F.sum(F.when(F.col("category") == NON_BILLABLE_UTILIZATION, F.col("task_seconds"))).alias(
-            "non_billable_seconds"
-        ),
+    totals = entries.groupBy("user_id", "project_id").agg(
+        F.sum("task_seconds").alias("seconds"),
+        F.sum("allocated_seconds").alias("allocated"),
         F.min("task_date").alias("first_date"),
         F.max("task_date").alias("last_date"),
-        F.sum("allocated").alias("allocated_seconds"),
     )
     _run(totals, checkpoint, sink_root, USER_TOTALS)
 
 
-def employee_utilization_view(spark: SparkSession, user_details: DataFrame, sink_root: str) -> DataFrame:
+def employee_utilization_view(
+    spark: SparkSession, user_details: DataFrame, project_details: DataFrame, sink_root: str
+) -> DataFrame:
     """Every active employee with the utilization the stream has published so far."""
     empty = spark.createDataFrame(
         [],
-        "user_id bigint, billable_seconds bigint, non_billable_seconds bigint, "
-        "first_date date, last_date date, allocated_seconds bigint",
+        "user_id bigint, project_id bigint, seconds bigint, allocated bigint, first_date date, last_date date",
     )
-    totals = _sink_or_empty(spark, sink_root, USER_TOTALS, empty)
-    return roster(user_details).join(totals, "user_id", "left").select(
+    pairs = _sink_or_empty(spark, sink_root, USER_TOTALS, empty)
+    measures = user_measures_from_pairs(pairs, project_details, ["user_id"])
+    return roster(user_details).join(measures, "user_id", "left").select(
         "user_id",
         "Employee_Name",
         hours_from_seconds("billable_seconds").alias("Hours_logged_to_Billable_utilization"),

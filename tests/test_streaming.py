@@ -54,10 +54,9 @@ def test_utilization_stream_matches_batch_report(spark, data_dir, scratch):
     checkpoint, sink = os.path.join(scratch, "ckpt"), os.path.join(scratch, "tables")
     for i, part in enumerate(split_entries(spark, data_dir, 3)):
         land(part, scratch, landing, i)
-        totals.update_employee_utilization(
-            spark, landing, tables.project_details, "2022-01-01", "2022-12-31", checkpoint, sink
-        )
-    got = Counter(tuple(r) for r in totals.employee_utilization_view(spark, tables.user_details, sink).collect())
+        totals.update_employee_utilization(spark, landing, "2022-01-01", "2022-12-31", checkpoint, sink)
+    view = totals.employee_utilization_view(spark, tables.user_details, tables.project_details, sink)
+    got = Counter(tuple(r) for r in view.collect())
     want = Counter(
         tuple(r) for r in reports.utilization_rows(tables, "2022-01-01", "2022-12-31", keep_user_id=True).collect()
     )
