@@ -1,35 +1,39 @@
--- Employee utilization for 2023-01-01 to 2023-06-30: one row per active
--- employee, with correlated subqueries per measure as the source system writes it.
-WITH entries AS (
-  SELECT user_id, project_id, task_date, status,
-         CASE WHEN regexp_full_match(task_hours, '-?[0-9]+:[0-5][0-9]:[0-5][0-9](\.[0-9]+)?')
-              THEN (CASE WHEN starts_with(task_hours, '-') THEN -1 ELSE 1 END)
-                   * (CAST(regexp_extract(task_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 1) AS BIGINT) * 3600
-                      + CAST(regexp_extract(task_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 2) AS BIGINT) * 60
-                      + CAST(regexp_extract(task_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 3) AS BIGINT))
-         END AS task_seconds,
-         CASE WHEN regexp_full_match(calc_allocated_hours, '-?[0-9]+:[0-5][0-9]:[0-5][0-9](\.[0-9]+)?')
-              THEN (CASE WHEN starts_with(calc_allocated_hours, '-') THEN -1 ELSE 1 END)
-                   * (CAST(regexp_extract(calc_allocated_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 1) AS BIGINT) * 3600
-                      + CAST(regexp_extract(calc_allocated_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 2) AS BIGINT) * 60
-                      + CAST(regexp_extract(calc_allocated_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 3) AS BIGINT))
-         END AS allocated_seconds
-  FROM timesheet
-  WHERE task_date BETWEEN DATE '2023-01-01' AND DATE '2023-06-30'
+-- Employee utilization for 2023-01-01 to 2023-06-30: one row per active employee.
+-- Entries of the period are tagged with their project's bucket ('B' billable,
+-- 'N' non-billable utilization, NULL otherwise or unknown), then summed per employee.
+WITH tagged AS (
+  SELECT t.user_id, t.task_date, t.status,
+         CASE WHEN regexp_full_match(t.task_hours, '-?[0-9]+:[0-5][0-9]:[0-5][0-9](\.[0-9]+)?')
+              THEN (CASE WHEN starts_with(t.task_hours, '-') THEN -1 ELSE 1 END)
+                   * (CAST(regexp_extract(t.task_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 1) AS BIGINT) * 3600
+                      + CAST(regexp_extract(t.task_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 2) AS BIGINT) * 60
+                      + CAST(regexp_extract(t.task_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 3) AS BIGINT))
+         END AS worked,
+         CASE WHEN regexp_full_match(t.calc_allocated_hours, '-?[0-9]+:[0-5][0-9]:[0-5][0-9](\.[0-9]+)?')
+              THEN (CASE WHEN starts_with(t.calc_allocated_hours, '-') THEN -1 ELSE 1 END)
+                   * (CAST(regexp_extract(t.calc_allocated_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 1) AS BIGINT) * 3600
+                      + CAST(regexp_extract(t.calc_allocated_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 2) AS BIGINT) * 60
+                      + CAST(regexp_extract(t.calc_allocated_hours, '([0-9]+):([0-9]{2}):([0-9]{2})', 3) AS BIGINT))
+         END AS allotted,
+         CASE WHEN p.billable = 1 THEN 'B' WHEN p.utilization = 1 AND p.billable = 0 THEN 'N' END AS bucket
+  FROM timesheet t
+  LEFT JOIN project_details p ON p.project_id = t.project_id
+  WHERE t.task_date >= DATE '2023-01-01' AND t.task_date <= DATE '2023-06-30'
+), per_user AS (
+  SELECT user_id,
+         sum(worked) FILTER (WHERE bucket = 'B') AS billable,
+         sum(worked) FILTER (WHERE bucket = 'N') AS non_billable,
+         min(task_date) AS first_day,
+         max(task_date) AS last_day,
+         sum(allotted) FILTER (WHERE status = 1) AS allotted
+  FROM tagged GROUP BY user_id
 )
 SELECT u.first_name || ' ' || u.last_name AS Employee_Name,
-       CAST(round((SELECT sum(e.task_seconds) FROM entries e
-                   WHERE e.user_id = u.user_id
-                     AND e.project_id IN (SELECT project_id FROM project_details WHERE billable = 1)) / 3600.0, 4)
-            AS DECIMAL(18,4)) AS Hours_logged_to_Billable_utilization,
-       CAST(round((SELECT sum(e.task_seconds) FROM entries e
-                   WHERE e.user_id = u.user_id
-                     AND e.project_id IN (SELECT project_id FROM project_details
-                                          WHERE utilization = 1 AND billable = 0)) / 3600.0, 4)
-            AS DECIMAL(18,4)) AS Hours_logged_to_Non_Billable_utilization,
-       (SELECT min(e.task_date) FROM entries e WHERE e.user_id = u.user_id) AS Date_Range_From,
-       (SELECT max(e.task_date) FROM entries e WHERE e.user_id = u.user_id) AS Date_Range_To,
-       (SELECT CAST(sum(e.allocated_seconds) AS BIGINT) FROM entries e
-        WHERE e.user_id = u.user_id AND e.status = 1) AS Calc_Allocated_Hours
+       CAST(round(pu.billable / 3600.0, 4) AS DECIMAL(18,4)) AS Hours_logged_to_Billable_utilization,
+       CAST(round(pu.non_billable / 3600.0, 4) AS DECIMAL(18,4)) AS Hours_logged_to_Non_Billable_utilization,
+       pu.first_day AS Date_Range_From,
+       pu.last_day AS Date_Range_To,
+       CAST(pu.allotted AS BIGINT) AS Calc_Allocated_Hours
 FROM user_details u
+LEFT JOIN per_user pu ON pu.user_id = u.user_id
 WHERE u.active = 1
