@@ -51,7 +51,8 @@ def ensure_shared_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
     folder = tempfile.mkdtemp(prefix="hourglass-")
-    spark.conf.set("spark.checkpoint.dir", folder)
+    # spark.checkpoint.dir is a core setting fixed at start-up; the context's
+    # checkpoint folder can still be set, and shared_folder reads it back.
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 

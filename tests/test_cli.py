@@ -23,3 +23,11 @@ def test_utilization_publishes(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.001"
     assert main(["utilization", "--tables", tables, "--snapshots", scratch, "2023-01-01", "2023-06-30"]) == 0
     assert spark.read.parquet(f"{scratch}/employee_utilization").count() > 0
+
+
+def test_export_csv_and_refresh_commands(spark, data_dir, scratch):
+    tables = f"{data_dir}/sf0.001"
+    assert main(["export-csv", "--tables", tables, "--out", scratch]) == 0
+    assert spark.read.option("header", True).csv(f"{scratch}/project_summary").count() > 0
+    assert main(["refresh", "--tables", tables, "--snapshots", scratch, "--report", "project_billing"]) == 0
+    assert spark.read.parquet(f"{scratch}/project_billing").count() > 0
