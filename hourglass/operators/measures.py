@@ -17,6 +17,7 @@ from hourglass.functions.columns import (
     BILLABLE,
     NON_BILLABLE_UTILIZATION,
     hours_from_seconds,
+    in_period,
     utilization_category,
 )
 from hourglass.operators.entries import pair_seconds, period_pairs, project_seconds, user_seconds
@@ -142,9 +143,13 @@ def allocated_seconds(timesheet: DataFrame, start: dt.date, end: dt.date) -> Dat
 
 
 def missing_timesheets(roster_df: DataFrame, timesheet: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Active employees with no entry dated in the period."""
-    active_users = period_pairs(timesheet, start, end).select("user_id")
-    return roster_df.join(active_users, "user_id", "left_anti").select("user_id", "Employee_Name")
+    """Active employees with no entry dated in the period.
+
+    The right side is the distinct user ids of the period (a map-side
+    combined aggregate), so the anti join probes a set of ids, not entries.
+    """
+    logged = timesheet.where(in_period("task_date", start, end)).select("user_id").distinct()
+    return roster_df.join(logged, "user_id", "left_anti").select("user_id", "Employee_Name")
 
 
 def project_hours(project_details: DataFrame, timesheet: DataFrame) -> DataFrame:
