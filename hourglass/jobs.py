@@ -76,6 +76,10 @@ def project_budget_burn(spark: SparkSession, tables_root: str) -> DataFrame:
     return reports.project_budget_burn(load_tables(spark, tables_root))
 
 
+def manager_team_utilization(spark: SparkSession, tables_root: str) -> DataFrame:
+    return reports.manager_team_utilization(load_tables(spark, tables_root), START, END)
+
+
 # Building blocks
 
 

@@ -22,17 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.functions.columns import (
+    BILLABLE,
+    NON_BILLABLE_UTILIZATION,
     amount_from_seconds,
     blank_if_null,
     display_name,
     flag_is,
     hours_from_seconds,
     name_order_key,
+    utilization_category,
 )
 from hourglass.functions.periods import month_end, parse_months, parse_period
-from hourglass.operators.entries import entry_pairs, project_seconds
+from hourglass.operators.entries import entry_pairs, period_pairs, project_seconds
 from hourglass.operators.lookups import employee_project_rates, project_assignment_rates, roster
-from hourglass.operators.measures import known_billable_pairs, user_period_measures, with_group_total
+from hourglass.operators.measures import keep_matching, known_billable_pairs, user_period_measures, with_group_total
 from hourglass.sources.tables import Tables
 
 PROJECT_SUMMARY_COLUMNS = [
@@ -327,3 +330,55 @@ def project_budget_burn(tables: Tables) -> DataFrame:
         budget_left.alias("budget_remaining"),
         ((F.coalesce(hours_left < 0, F.lit(False))) | (F.coalesce(budget_left < 0, F.lit(False)))).alias("over_plan"),
     )
+
+
+def manager_team_utilization(tables: Tables, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """Per manager: utilization of the projects they manage over an inclusive period.
+
+    A manager is the user of an assignment row with manager = 1 on a known
+    project, the user existing (active or not).  For each manager: the number
+    of distinct projects managed; billable and non-billable-utilization hours
+    logged in the period on those projects by known employees (a project with
+    two managers counts for both); and ``team_size``, the number of distinct
+    employees who logged that time.  Managers whose projects have no time in
+    the period keep NULL hours and a team of 0.
+
+    The entries are reduced to one row per (project, employee) first; the
+    join to managers then fans each of those out only by the few managers of
+    its project.
+    """
+    start, end = parse_period(start, end)
+    users = tables.user_details.select("user_id")
+    managed = (
+        tables.project_user_mapping.where(flag_is("manager", 1))
+        .select("project_id", F.col("user_id").alias("manager_id"))
+        .join(users.withColumnRenamed("user_id", "manager_id"), "manager_id")
+        .join(tables.project_details.select("project_id", utilization_category().alias("category")), "project_id")
+        .distinct()
+    )
+    work = keep_matching(period_pairs(tables.timesheet, start, end).select("user_id", "project_id", "seconds"), users, "user_id")
+    logged = (
+        managed.join(work, "project_id")
+        .groupBy("manager_id")
+        .agg(
+            F.sum(F.when(F.col("category") == BILLABLE, F.col("seconds"))).alias("billable_seconds"),
+            F.sum(F.when(F.col("category") == NON_BILLABLE_UTILIZATION, F.col("seconds"))).alias(
+                "non_billable_seconds"
+            ),
+            F.countDistinct("user_id").alias("team_size"),
+        )
+    )
+    projects = managed.groupBy("manager_id").agg(F.count(F.lit(1)).alias("projects"))
+    names = tables.user_details.select(F.col("user_id").alias("manager_id"), display_name().alias("Manager"))
+    return (
+        projects.join(names, "manager_id")
+        .join(logged, "manager_id", "left")
+        .select(
+            F.col("manager_id").alias("user_id"),
+            "Manager",
+            "projects",
+            F.coalesce(F.col("team_size"), F.lit(0).cast("bigint")).alias("team_size"),
+            hours_from_seconds("billable_seconds").alias("billable_hours"),
+            hours_from_seconds("non_billable_seconds").alias("non_billable_hours"),
+        )
+    )

@@ -27,6 +27,7 @@ CASES = [
     (jobs.blank_filled_project_summary, PLANS, "blank_filled_project_summary"),
     (jobs.blank_filled_utilization, PLANS, "blank_filled_utilization"),
     (jobs.project_budget_burn, PLANS, "project_budget_burn"),
+    (jobs.manager_team_utilization, PLANS, "manager_team_utilization"),
     (jobs.report_export_csv, PLANS, "project_summary_csv_text"),
     (jobs.snapshot_overwrite, PLANS, "employee_utilization"),
     (jobs.report_refresh, PLANS, "report_row_counts"),

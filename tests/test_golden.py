@@ -78,3 +78,15 @@ def test_project_budget_burn(tables):
     assert (got[20].hours_remaining, got[20].billed_amount) == (None, None)
     assert got[30].hours_remaining == D("37.0000")
     assert len(got) == 5
+
+
+def test_manager_team_utilization(tables):
+    from decimal import Decimal as D
+
+    got = {r.user_id: tuple(r)[1:] for r in reports.manager_team_utilization(tables, "2024-01-01", "2024-01-31").collect()}
+    assert got == {
+        1: ("Ada Lane", 2, 3, D("4.8333"), D("30.0000")),
+        2: ("Bo Moss", 1, 1, None, D("30.0000")),
+        3: (None, 1, 1, None, None),
+        4: ("Di Park", 1, 0, None, None),
+    }

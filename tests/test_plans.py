@@ -30,6 +30,7 @@ REPORTS = {
     "employee_utilization_monthly": lambda t: reports.employee_utilization_monthly(t, "2021-01", "2024-12"),
     "project_billing_monthly": lambda t: reports.project_billing_monthly(t, "2021-01", "2024-12"),
     "project_budget_burn": lambda t: reports.project_budget_burn(t),
+    "manager_team_utilization": lambda t: reports.manager_team_utilization(t, "2023-01-01", "2023-06-30"),
 }
 
 
