@@ -41,28 +41,34 @@ def project_summary(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def employee_utilization(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Publish utilization of every active employee for the default period and return it."""
     report = reports.employee_utilization(load_tables(spark, tables_root), START, END)
     return _published(spark, report, "employee_utilization")
 
 
 def project_billing(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Publish hours and amounts per billable project and employee at their own rates; return them."""
     return _published(spark, reports.project_billing(load_tables(spark, tables_root)), "project_billing")
 
 
 def project_billing_as_written(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Publish the billing figures as the source query computed them (for reconciliation)."""
     report = reports.project_billing_as_written(load_tables(spark, tables_root))
     return _published(spark, report, "project_billing")
 
 
 def employee_utilization_monthly(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Utilization per active employee and calendar month, 2021-01 to 2024-12."""
     return reports.employee_utilization_monthly(load_tables(spark, tables_root), FIRST_MONTH, LAST_MONTH)
 
 
 def project_billing_monthly(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Corrected billing split by calendar month of the work, for monthly invoices."""
     return reports.project_billing_monthly(load_tables(spark, tables_root), FIRST_MONTH, LAST_MONTH)
 
 
 def blank_filled_project_summary(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The project summary with optional columns rendered as published text."""
     return reports.blank_filled_project_summary(load_tables(spark, tables_root))
 
 
@@ -73,10 +79,12 @@ def blank_filled_utilization(spark: SparkSession, tables_root: str) -> DataFrame
 
 
 def project_budget_burn(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Logged hours and billed amount against each project's planned hours and budget."""
     return reports.project_budget_burn(load_tables(spark, tables_root))
 
 
 def manager_team_utilization(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Per manager: projects managed and the time logged on them in the default period."""
     return reports.manager_team_utilization(load_tables(spark, tables_root), START, END)
 
 
@@ -84,72 +92,88 @@ def manager_team_utilization(spark: SparkSession, tables_root: str) -> DataFrame
 
 
 def active_employees(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The roster: active employees with their display names."""
     return lookups.roster(load_tables(spark, tables_root).user_details)
 
 
 def entries_in_period(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Time entries dated within the default period."""
     return entries.entries_in_period(load_tables(spark, tables_root).timesheet, START, END)
 
 
 def entry_durations(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Every time entry with both durations converted to whole seconds."""
     return entries.with_durations(load_tables(spark, tables_root).timesheet)
 
 
 def project_managers(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Each project with each of its managers, by id and display name."""
     t = load_tables(spark, tables_root)
     return lookups.project_managers(t.project_details, t.project_user_mapping, t.user_details)
 
 
 def project_hours(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Every project with the total time ever logged to it."""
     t = load_tables(spark, tables_root)
     return measures.project_hours(t.project_details, t.timesheet)
 
 
 def project_categories(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The utilization bucket of each project."""
     return lookups.project_categories(load_tables(spark, tables_root).project_details)
 
 
 def projects_by_name(spark: SparkSession, tables_root: str) -> DataFrame:
+    """All projects in name order, ignoring case and accents."""
     return lookups.projects_by_name(load_tables(spark, tables_root).project_details)
 
 
 def employee_project_rates(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The rate that applies to each employee on each assigned project."""
     return lookups.employee_project_rates(load_tables(spark, tables_root).project_user_mapping)
 
 
 def project_assignment_rates(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Per project: assignment rows and lowest rate, as the source billing query sees them."""
     return lookups.project_assignment_rates(load_tables(spark, tables_root).project_user_mapping)
 
 
 def missing_timesheets(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Active employees who logged no time in the default period."""
     t = load_tables(spark, tables_root)
     return measures.missing_timesheets(lookups.roster(t.user_details), t.timesheet, START, END)
 
 
 def billable_hours(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Per employee: time on billable projects in the default period."""
     t = load_tables(spark, tables_root)
     return measures.billable_hours(t.timesheet, t.project_details, START, END)
 
 
 def non_billable_hours(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Per employee: time on non-billable projects that count as utilization."""
     t = load_tables(spark, tables_root)
     return measures.non_billable_hours(t.timesheet, t.project_details, START, END)
 
 
 def activity_span(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Per employee: first and last day with logged time in the default period."""
     return measures.activity_span(load_tables(spark, tables_root).timesheet, START, END)
 
 
 def allocated_seconds(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Per employee: allocated seconds of approved entries in the default period."""
     return measures.allocated_seconds(load_tables(spark, tables_root).timesheet, START, END)
 
 
 def project_employee_hours(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Time per billable project and known employee over all dates."""
     t = load_tables(spark, tables_root)
     return measures.project_employee_hours(t.timesheet, t.project_details, t.user_details)
 
 
 def project_total_hours(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The same pairs, each carrying its project's total."""
     t = load_tables(spark, tables_root)
     return measures.project_total_hours(t.timesheet, t.project_details, t.user_details)
 
@@ -158,35 +182,42 @@ def project_total_hours(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def unassigned_hours(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Time logged on projects the employee holds no assignment for (cannot be priced)."""
     t = load_tables(spark, tables_root)
     return measures.unassigned_hours(t.timesheet, t.project_details, t.project_user_mapping)
 
 
 def unknown_project_entries(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Entries pointing at no known project, per carried project id."""
     t = load_tables(spark, tables_root)
     return measures.unknown_project_entries(t.timesheet, t.project_details)
 
 
 def unknown_user_entries(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Entries pointing at no known employee, per carried user id."""
     t = load_tables(spark, tables_root)
     return measures.unknown_user_entries(t.timesheet, t.user_details)
 
 
 def projects_without_manager(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Projects the summary leaves out for lack of a known manager."""
     t = load_tables(spark, tables_root)
     return lookups.projects_without_manager(t.project_details, t.project_user_mapping, t.user_details)
 
 
 def projects_with_multiple_managers(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Projects the summary lists more than once, and how many times."""
     t = load_tables(spark, tables_root)
     return lookups.projects_with_multiple_managers(t.project_details, t.project_user_mapping, t.user_details)
 
 
 def duplicate_time_entries(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Groups of identical entries, a sign of double submission."""
     return entries.duplicate_time_entries(load_tables(spark, tables_root).timesheet)
 
 
 def implausible_durations(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Entries whose worked duration is negative or a full day or more."""
     return entries.implausible_durations(load_tables(spark, tables_root).timesheet)
 
 
@@ -199,6 +230,7 @@ def unparseable_durations(spark: SparkSession, tables_root: str) -> DataFrame:
 
 
 def billing_fanout_audit(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Per billable project: how far the all-assignments join inflates hours."""
     t = load_tables(spark, tables_root)
     return measures.billing_fanout_audit(t.timesheet, t.project_details, t.project_user_mapping, t.user_details)
 
