@@ -39,7 +39,8 @@ def test_one_fact_scan_and_no_python(tables, name):
     text = final_plan(REPORTS[name](tables))
     assert "isFinalPlan=true" in text
     assert text.count("timesheet.parquet") == 1, text
-    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+    for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert banned not in text, banned
 
 
 def test_period_filter_reaches_the_scan(tables):
@@ -76,3 +77,16 @@ def test_entries_are_aggregated_before_joins(tables, name):
     scan = next(i for i, line in enumerate(lines) if "Relation" in line and "task_hours" in line)
     nearest = [node for node in _ancestors(lines, scan) if node.startswith(("Aggregate", "Join"))]
     assert nearest[0].startswith("Aggregate"), "\n".join(lines)
+
+
+def _all_jobs():
+    from tests.test_expected_sql import CASES
+
+    return [case[0] for case in CASES]
+
+
+@pytest.mark.parametrize("job", _all_jobs(), ids=[j.__name__ for j in _all_jobs()])
+def test_no_cross_joins_or_python_in_any_job(spark, data_dir, job):
+    text = final_plan(job(spark, f"{data_dir}/sf0.001"))
+    for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert banned not in text, (banned, text)
