@@ -31,3 +31,19 @@ def test_export_csv_and_refresh_commands(spark, data_dir, scratch):
     assert spark.read.option("header", True).csv(f"{scratch}/project_summary").count() > 0
     assert main(["refresh", "--tables", tables, "--snapshots", scratch, "--report", "project_billing"]) == 0
     assert spark.read.parquet(f"{scratch}/project_billing").count() > 0
+
+
+def test_stream_command_publishes_totals(spark, data_dir, scratch):
+    import os
+
+    landing = os.path.join(scratch, "landing")
+    spark.read.parquet(f"{data_dir}/sf0.001/timesheet.parquet").coalesce(1).write.parquet(landing)
+    hours = ["stream", "--source", landing, "--checkpoint", f"{scratch}/ckpt", "--sink", f"{scratch}/live"]
+    assert main(hours) == 0
+    # A rerun with no new files changes nothing.
+    assert main(hours) == 0
+    assert spark.read.parquet(f"{scratch}/live/project_hours_totals").count() > 0
+    util = ["stream", "--source", landing, "--checkpoint", f"{scratch}/ckpt2", "--sink", f"{scratch}/live",
+            "--totals", "employee_utilization", "--start", "2022-01-01", "--end", "2022-12-31"]
+    assert main(util) == 0
+    assert spark.read.parquet(f"{scratch}/live/employee_utilization_totals").count() > 0
