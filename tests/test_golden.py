@@ -90,3 +90,10 @@ def test_manager_team_utilization(tables):
         3: (None, 1, 1, None, None),
         4: ("Di Park", 1, 0, None, None),
     }
+
+
+def test_published_column_names(tables):
+    assert reports.employee_utilization(tables, "2024-01-01", "2024-01-31").columns == reports.UTILIZATION_COLUMNS
+    assert reports.project_billing(tables).columns == reports.BILLING_COLUMNS
+    assert reports.project_billing_as_written(tables).columns == reports.BILLING_COLUMNS
+    assert reports.blank_filled_project_summary(tables).columns == reports.PROJECT_SUMMARY_COLUMNS
