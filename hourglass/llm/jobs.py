@@ -7,8 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.llm import packing, quality_classifier, simhash_dedup, substring_dedup, toxicity
+from hourglass.llm import (
+    chat_format,
+    embedding_dedup,
+    mixing,
+    packing,
+    quality_classifier,
+    quality_rules,
+    simhash_dedup,
+    substring_dedup,
+    toxicity,
+    warc,
+)
 from hourglass.llm.linear import Settings, labelled_sample
+from hourglass.session import work_folder
 
 #: The most labelled texts that a classifier is trained on.
 QUALITY_EXAMPLES, TOXICITY_EXAMPLES = 6_000, 12_000
@@ -74,3 +86,55 @@ def packed_pieces(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents packed into as few training sequences as best-fit decreasing needs."""
     return packed_pieces(spark, _table(spark, tables, "documents"))
+
+
+def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The place of every document in a mix that gives small sources more than their part."""
+    return mixing.schedule(_table(spark, tables, "documents"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Statistics of each document, and whether it is kept once its bad lines are removed."""
+    return quality_rules.clean_lines(_table(spark, tables, "documents")).drop("clean_text")
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Sizes and digests of formatted conversations, all read back from the formatted text and its segments."""
+    out = chat_format.format_conversations(turns)
+    read = out.select(
+        "conv_id",
+        chat_format.read_back(F.col("formatted")).alias("turns"),
+        chat_format.learnt_text(F.col("segments")).alias("learnt"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+        "valid",
+    )
+    text = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(text, 256).alias("turns_sha256"),
+        F.length("learnt").cast("bigint").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "valid",
+    )
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages to web archives and read every record back: payload size, digest and kind."""
+    folder = work_folder(spark, "archives")
+    records = warc.read_records(warc.write_archives(_table(spark, tables, "pages"), folder), folder)
+    is_response = F.col("record_type") == "response"
+    return records.select(
+        "page_id",
+        F.when(is_response, F.length("payload")).otherwise(F.col("payload_bytes")).cast("bigint").alias("payload_bytes"),
+        F.when(is_response, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """For each vector how many of its label are nearly equal, its group, and whether it stands for the group."""
+    found = embedding_dedup.near_duplicates(_table(spark, tables, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
