@@ -20,15 +20,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     ends = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("below"))
     tree = saved(ends.where("node <> below").distinct(), "links")
-    before = None
-    while (now := _fingerprint(tree)) != before:
-        before = now
+    while not _is_level(tree):
         tree = saved(_lifted(tree), "links")
     return tree.select("node", F.col("below").alias("component"))
 
 
-def _fingerprint(tree: DataFrame) -> tuple:
-    return tuple(tree.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "below"))).first())
+def _is_level(tree: DataFrame) -> bool:
+    """Whether every node hangs under one other that hangs under none."""
+    ends = tree.select(F.explode(F.array(F.struct(F.col("node").alias("end"), F.lit(1).alias("up")), F.struct("below", F.lit(0)))))
+    counts = ends.select("col.*").groupBy("end").agg(F.sum("up").alias("up"), F.count("*").alias("all"))
+    return counts.where("up > 1 or up = 1 and all > 1").isEmpty()
 
 
 def _lifted(tree: DataFrame) -> DataFrame:

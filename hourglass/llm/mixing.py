@@ -92,7 +92,7 @@ def schedule(
     return placed.select("doc_id", "source", "mixed_as", "block", slot.alias("slot"), "start")
 
 
-def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, part_chars: int = 50_000_000) -> DataFrame:
+def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, part_chars: int = 16_000_000) -> DataFrame:
     """All rows and columns of ``docs`` in the order of their :func:`schedule`.
 
     Partitions follow one another in the mix, so that files written from them do too. Rows without

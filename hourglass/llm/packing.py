@@ -22,7 +22,7 @@ from hourglass.llm.running import running_total
 from hourglass.llm.storage import saved
 
 #: Words whose ids a worker remembers. Beyond it the memory is emptied and filled anew.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 _tokenizers: dict[int, tuple] = {}
 
 
