@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 # A duration is text of the form [-]H:MM:SS[.f]: hours, minutes and seconds
 # from 00 to 59, an optional fraction that is dropped.  Hours may exceed 24
-# (MySQL durations reach 838:59:59); more than 15 digits of hours could not be
-# held as seconds in a BIGINT, so such text is not a duration.
+# (MySQL durations reach 838:59:59) and have any number of digits; a duration whose
+# seconds do not fit a BIGINT has no value.
 # The text must end right after the last digit: Java's "$" would also accept a
 # trailing line break, so the pattern ends with "\z" (escaped for SQL text).
-DURATION_PATTERN = r"^-?[0-9]{1,15}:[0-5][0-9]:[0-5][0-9]([.][0-9]+)?\\z"
+DURATION_PATTERN = r"^-?[0-9]+:[0-5][0-9]:[0-5][0-9]([.][0-9]+)?\\z"
 
 SECONDS_PER_HOUR = 3600
 
@@ -27,9 +27,9 @@ SECONDS_PER_HOUR = 3600
 
 _DURATION_SQL = (
     "CASE WHEN {c} RLIKE '" + DURATION_PATTERN + "' THEN "
-    "(CASE WHEN startswith({c}, '-') THEN -1 ELSE 1 END) * ("
-    "abs(CAST(substring_index({c}, ':', 1) AS BIGINT)) * 3600"
-    " + CAST(substring_index(substring_index({c}, ':', 2), ':', -1) AS BIGINT) * 60"
+    "(CASE WHEN startswith({c}, '-') THEN -1 ELSE 1 END) * try_add("
+    "try_multiply(try_cast(trim(LEADING '-' FROM substring_index({c}, ':', 1)) AS BIGINT), 3600L),"
+    " CAST(substring_index(substring_index({c}, ':', 2), ':', -1) AS BIGINT) * 60"
     " + CAST(substring(substring_index({c}, ':', -1), 1, 2) AS BIGINT)) END"
 )
 
@@ -50,8 +50,8 @@ def _col(c: Column | str) -> Column:
 
 
 def is_duration(column: str) -> Column:
-    """True when the text is a readable duration, NULL when the text is NULL."""
-    return F.expr(f"{_name(column)} RLIKE '{DURATION_PATTERN}'")
+    """True when the text is a duration whose seconds fit a BIGINT, NULL when the text is NULL."""
+    return F.when(F.col(_name(column)).isNotNull(), duration_seconds(column).isNotNull())
 
 
 def duration_seconds(column: str) -> Column:
@@ -86,8 +86,12 @@ def display_name(first: Column | str = "first_name", last: Column | str = "last_
 
 
 def flag_is(flag: Column | str, value: int) -> Column:
-    """Exact integer comparison of a flag; NULL and other values (such as 2) never match."""
-    return F.coalesce(_col(flag) == F.lit(value), F.lit(False))
+    """Exact integer comparison of a flag; NULL and other values (such as 2) never match.
+
+    It is NULL for a NULL flag, which ``where`` and ``when`` treat as no match; written as a plain
+    comparison, a filter reaches the scan.
+    """
+    return _col(flag) == F.lit(value)
 
 
 BILLABLE = "billable"

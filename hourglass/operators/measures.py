@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from hourglass.functions.columns import (
     BILLABLE,
     NON_BILLABLE_UTILIZATION,
+    duration_seconds,
+    flag_is,
     hours_from_seconds,
     in_period,
     utilization_category,
@@ -24,6 +26,10 @@ from hourglass.operators.entries import pair_seconds, period_pairs, project_seco
 from hourglass.operators.lookups import billable_projects, project_assignment_rates
 
 
+#: Join keys that the rows of one group are spread over: a power of two.
+GROUP_SPREAD = 16
+
+
 def keep_matching(rollup: DataFrame, keys: DataFrame, on: list[str] | str) -> DataFrame:
     """Rows of ``rollup`` whose key is in ``keys`` (which must not repeat a key).
 
@@ -48,14 +54,14 @@ def with_group_total(df: DataFrame, keys: list[str], value: str, total: str) ->
     """Each row of ``df`` with the sum of ``value`` over its group of ``keys``.
 
     The same numbers as ``sum(value) OVER (PARTITION BY keys)``, computed as a
-    partial aggregate joined back on the keys: a window would put every row of
-    one group in one task, so a project with a large team (the shared services
-    pool) would skew it, while the aggregate collapses map-side and the join
-    is broadcast or skew-split by adaptive execution.  Both branches read the
-    same shuffle of ``df``.
+    partial aggregate joined back on the keys. The rows of a group are spread over
+    ``GROUP_SPREAD`` join keys by employee, and its one total is repeated for each, so
+    that a project with a large team (the shared services pool) is joined by many tasks.
     """
     totals = df.groupBy(*keys).agg(F.sum(value).alias(total))
-    return df.join(totals, keys)
+    totals = totals.withColumn("_spread", F.explode(F.sequence(F.lit(0), F.lit(GROUP_SPREAD - 1))))
+    spread = df.withColumn("_spread", F.hash("user_id").bitwiseAND(GROUP_SPREAD - 1))
+    return spread.join(totals, [*keys, "_spread"]).drop("_spread")
 
 
 def _category_of_projects(project_details: DataFrame) -> DataFrame:
@@ -126,19 +132,18 @@ def non_billable_hours(
 def activity_span(timesheet: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Per user: first and last day with an entry in the period, on any project."""
     return (
-        period_pairs(timesheet, start, end)
+        timesheet.where(in_period("task_date", start, end) & F.col("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+        .agg(F.min("task_date").alias("first_date"), F.max("task_date").alias("last_date"))
     )
 
 
 def allocated_seconds(timesheet: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Per user with an approved (status 1) entry in the period: summed allocated seconds."""
     return (
-        period_pairs(timesheet, start, end)
-        .where(F.col("approved") > 0)
+        timesheet.where(in_period("task_date", start, end) & F.col("user_id").isNotNull() & flag_is("status", 1))
         .groupBy("user_id")
-        .agg(F.sum("allocated").alias("allocated_seconds"))
+        .agg(F.sum(duration_seconds("calc_allocated_hours")).alias("allocated_seconds"))
     )
 
 

@@ -33,8 +33,8 @@ from hourglass.functions.columns import (
     utilization_category,
 )
 from hourglass.functions.periods import month_end, parse_months, parse_period
-from hourglass.operators.entries import entry_pairs, period_pairs, project_seconds
-from hourglass.operators.lookups import employee_project_rates, project_assignment_rates, roster
+from hourglass.operators.entries import entry_pairs, pair_seconds, period_pairs, project_seconds
+from hourglass.operators.lookups import billable_projects, employee_project_rates, project_assignment_rates, roster
 from hourglass.operators.measures import keep_matching, known_billable_pairs, user_period_measures, with_group_total
 from hourglass.sources.tables import Tables
 
@@ -175,11 +175,15 @@ def employee_utilization_monthly(
 
 
 def _billing_pairs(tables: Tables, by_month: bool = False, pairs: DataFrame | None = None) -> DataFrame:
-    """Pair rollup with the project name and employee display name."""
-    projects = tables.project_details.select("project_id", "project_name")
+    """Worked seconds per billable project and known employee, with their names.
+
+    One join each both selects the pairs and brings the name. ``pairs`` may be given when already
+    computed, for all projects and employees.
+    """
+    projects = billable_projects(tables.project_details)
     users = tables.user_details.select("user_id", display_name().alias("Employee_name"))
     if pairs is None:
-        pairs = known_billable_pairs(tables.timesheet, tables.project_details, tables.user_details, by_month=by_month)
+        pairs = pair_seconds(tables.timesheet, by_month=by_month)
     return (
         pairs.join(projects, "project_id")
         .join(users, "user_id")
@@ -193,8 +197,7 @@ def project_billing(tables: Tables, pairs: DataFrame | None = None) -> DataFrame
     that project and employee; time without an assignment keeps its hours and
     has a NULL amount.  The bridge is reduced to one row per pair before the
     join, so duplicated assignments never multiply hours.  ``pairs``
-    (project_id, user_id, seconds) of billable projects and known users may
-    be given when already computed.
+    (project_id, user_id, seconds) may be given when already computed.
     """
     rates = employee_project_rates(tables.project_user_mapping).select("project_id", "user_id", "hourly_rate")
     priced = _billing_pairs(tables, pairs=pairs).join(rates, ["project_id", "user_id"], "left")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourglass.sources.schemas import SCHEMAS
+from hourglass.sources.versions import current_version
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -62,10 +63,11 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one source table stored as Parquet under ``root/<name>.parquet``.
 
-    The declared schema is given to the reader, so no job is spent inferring
-    it from file footers and only the declared columns are ever read.
+    Columns stored in another type, such as days with a time, are cast to the declared one; of a
+    table kept in versions the latest complete one is read.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    path = table_path(root, name)
+    return conform(spark.read.parquet(current_version(spark, path) or path), SCHEMAS[name])
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:

@@ -24,19 +24,45 @@ from hourglass.functions.columns import duration_seconds, flag_is, hours_from_se
 from hourglass.functions.periods import parse_period
 from hourglass.operators.lookups import roster
 from hourglass.operators.measures import user_measures_from_pairs
-from hourglass.plans.publish import filesystem, publish_snapshot, read_snapshot, snapshot_path
+from hourglass.plans.publish import publish_snapshot, read_snapshot, snapshot_path
 from hourglass.sources.schemas import TIMESHEET
+from hourglass.sources.versions import current_version, filesystem
 
 
 def read_entry_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Time entries as a stream from a folder or glob of Parquet files, with the declared schema."""
-    reader = spark.readStream.schema(TIMESHEET)
+    # By default a file more than a week older than the newest one seen is ignored, which would
+    # lose files that were moved, restored or copied with their times. A century lifts that.
+    reader = spark.readStream.schema(TIMESHEET).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
 
 
-def _run(aggregate: DataFrame, checkpoint: str, sink_root: str, name: str) -> None:
+def _claim(spark: SparkSession, checkpoint: str, purpose: str) -> None:
+    """Note in the checkpoint what it is for; another purpose is refused from then on.
+
+    The state of a checkpoint belongs to one table and period, which Spark itself does not check.
+    """
+    fs, note = filesystem(spark, f"{checkpoint}/purpose")
+    if fs.exists(note):
+        known = spark.read.text(f"{checkpoint}/purpose").first()[0]
+        if known != purpose:
+            raise ValueError(f"the checkpoint belongs to {known!r}, not to {purpose!r}")
+    else:
+        spark.createDataFrame([(purpose,)], "purpose string").write.text(f"{checkpoint}/purpose")
+
+
+def _run(aggregate: DataFrame, checkpoint: str, sink_root: str, name: str, purpose: str) -> None:
+    spark = aggregate.sparkSession
+    fs, progress = filesystem(spark, f"{checkpoint}/commits")
+    if current_version(spark, snapshot_path(sink_root, name)) is None:
+        if fs.exists(progress):
+            raise FileNotFoundError(f"{name} is missing under {sink_root}, though the checkpoint has published it")
+        # An empty table to begin with: whatever reads it can tell "nothing yet" from "missing".
+        publish_snapshot(spark.createDataFrame([], aggregate.schema), sink_root, name)
+    _claim(spark, checkpoint, purpose)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         publish_snapshot(batch, sink_root, name)
 
@@ -50,11 +76,6 @@ def _run(aggregate: DataFrame, checkpoint: str, sink_root: str, name: str) -> No
     query.awaitTermination()
 
 
-def _sink_or_empty(spark: SparkSession, sink_root: str, name: str, empty: DataFrame) -> DataFrame:
-    fs, path = filesystem(spark, snapshot_path(sink_root, name))
-    return read_snapshot(spark, sink_root, name) if fs.exists(path) else empty
-
-
 PROJECT_TOTALS = "project_hours_totals"
 USER_TOTALS = "employee_utilization_totals"
 
@@ -73,13 +94,15 @@ def update_project_hours(
         .groupBy("project_id")
         .agg(F.sum("task_seconds").alias("seconds"))
     )
-    _run(totals, checkpoint, sink_root, PROJECT_TOTALS)
+    _run(totals, checkpoint, sink_root, PROJECT_TOTALS, PROJECT_TOTALS)
 
 
 def project_hours_view(spark: SparkSession, project_details: DataFrame, sink_root: str) -> DataFrame:
-    """Every project with the lifetime totals the stream has published so far."""
-    empty = spark.createDataFrame([], "project_id bigint, seconds bigint")
-    totals = _sink_or_empty(spark, sink_root, PROJECT_TOTALS, empty).select("project_id", "seconds")
+    """Every project with the lifetime totals the stream has published so far.
+
+    An error if the stream's table is missing; it exists from the stream's first start on.
+    """
+    totals = read_snapshot(spark, sink_root, PROJECT_TOTALS).select("project_id", "seconds")
     return (
         project_details.select("project_id", "project_name")
         .join(totals, "project_id", "left")
@@ -122,18 +145,14 @@ def update_employee_utilization(
         F.min("task_date").alias("first_date"),
         F.max("task_date").alias("last_date"),
     )
-    _run(totals, checkpoint, sink_root, USER_TOTALS)
+    _run(totals, checkpoint, sink_root, USER_TOTALS, f"{USER_TOTALS} from {start} to {end}")
 
 
 def employee_utilization_view(
     spark: SparkSession, user_details: DataFrame, project_details: DataFrame, sink_root: str
 ) -> DataFrame:
     """Every active employee with the utilization the stream has published so far."""
-    empty = spark.createDataFrame(
-        [],
-        "user_id bigint, project_id bigint, seconds bigint, allocated bigint, first_date date, last_date date",
-    )
-    pairs = _sink_or_empty(spark, sink_root, USER_TOTALS, empty)
+    pairs = read_snapshot(spark, sink_root, USER_TOTALS)
     measures = user_measures_from_pairs(pairs, project_details, ["user_id"])
     return roster(user_details).join(measures, "user_id", "left").select(
         "user_id",

@@ -3,6 +3,8 @@
 import pytest
 
 from hourglass.__main__ import main
+from hourglass.plans.publish import read_snapshot
+from hourglass.sources.versions import current_version
 
 
 @pytest.mark.parametrize(
@@ -22,15 +24,15 @@ def test_refresh_rejects_bad_period(scratch):
 def test_utilization_publishes(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.001"
     assert main(["utilization", "--tables", tables, "--snapshots", scratch, "2023-01-01", "2023-06-30"]) == 0
-    assert spark.read.parquet(f"{scratch}/employee_utilization").count() > 0
+    assert read_snapshot(spark, scratch, "employee_utilization").count() > 0
 
 
 def test_export_csv_and_refresh_commands(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.001"
     assert main(["export-csv", "--tables", tables, "--out", scratch]) == 0
-    assert spark.read.option("header", True).csv(f"{scratch}/project_summary").count() > 0
+    assert spark.read.option("header", True).csv(current_version(spark, f"{scratch}/project_summary")).count() > 0
     assert main(["refresh", "--tables", tables, "--snapshots", scratch, "--report", "project_billing"]) == 0
-    assert spark.read.parquet(f"{scratch}/project_billing").count() > 0
+    assert read_snapshot(spark, scratch, "project_billing").count() > 0
 
 
 def test_stream_command_publishes_totals(spark, data_dir, scratch):
@@ -42,8 +44,8 @@ def test_stream_command_publishes_totals(spark, data_dir, scratch):
     assert main(hours) == 0
     # A rerun with no new files changes nothing.
     assert main(hours) == 0
-    assert spark.read.parquet(f"{scratch}/live/project_hours_totals").count() > 0
+    assert read_snapshot(spark, f"{scratch}/live", "project_hours_totals").count() > 0
     util = ["stream", "--source", landing, "--checkpoint", f"{scratch}/ckpt2", "--sink", f"{scratch}/live",
             "--totals", "employee_utilization", "--start", "2022-01-01", "--end", "2022-12-31"]
     assert main(util) == 0
-    assert spark.read.parquet(f"{scratch}/live/employee_utilization_totals").count() > 0
+    assert read_snapshot(spark, f"{scratch}/live", "employee_utilization_totals").count() > 0

@@ -12,6 +12,7 @@ from hourglass.functions.columns import (
     display_name,
     duration_seconds,
     hours_from_seconds,
+    is_duration,
     utilization_category,
 )
 from hourglass.functions.periods import PeriodError, month_end, parse_months, parse_period
@@ -120,11 +121,17 @@ def _python_seconds(text):
 
     if text is None:
         return None
-    m = re.fullmatch(r"(-?)([0-9]{1,15}):([0-5][0-9]):([0-5][0-9])(\.[0-9]+)?", text)
+    m = re.fullmatch(r"(-?)([0-9]+):([0-5][0-9]):([0-5][0-9])(\.[0-9]+)?", text)
     if not m:
         return None
     value = int(m.group(2)) * 3600 + int(m.group(3)) * 60 + int(m.group(4))
-    return -value if m.group(1) else value
+    return None if value >= 2**63 else -value if m.group(1) else value
+
+
+def test_hours_have_any_number_of_digits(spark):
+    texts = ["0000000000000000008:00:00", "-0000000000000000000000:30:00", "2562047788015215:30:07", "2562047788015215:30:08", "9" * 30 + ":00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(duration_seconds("t"), is_duration("t"))
+    assert [tuple(r) for r in df.collect()] == [(28800, True), (-1800, True), (2**63 - 1, True), (None, False), (None, False)]
 
 
 @settings(max_examples=25, deadline=None)

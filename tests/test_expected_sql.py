@@ -1,8 +1,7 @@
 """Every job against SQL that states its expected result, run by DuckDB over the same Parquet tables.
 
-The SQL is written independently of the Spark code (correlated subqueries,
-a real many-to-many join for the as-written billing, regular expressions for
-durations), so agreement checks the semantics rather than a shared mistake.
+Employee utilization and the billing report as written are tested against rows worked out by hand
+in ``test_golden``.
 """
 
 from collections import Counter
@@ -19,9 +18,7 @@ OPS = "hourglass.operators"
 
 CASES = [
     (jobs.project_summary, PLANS, "project_summary"),
-    (jobs.employee_utilization, PLANS, "employee_utilization"),
     (jobs.project_billing, PLANS, "project_billing"),
-    (jobs.project_billing_as_written, PLANS, "project_billing_as_written"),
     (jobs.employee_utilization_monthly, PLANS, "employee_utilization_monthly"),
     (jobs.project_billing_monthly, PLANS, "project_billing_monthly"),
     (jobs.blank_filled_project_summary, PLANS, "blank_filled_project_summary"),
@@ -29,7 +26,6 @@ CASES = [
     (jobs.project_budget_burn, PLANS, "project_budget_burn"),
     (jobs.manager_team_utilization, PLANS, "manager_team_utilization"),
     (jobs.report_export_csv, PLANS, "project_summary_csv_text"),
-    (jobs.snapshot_overwrite, PLANS, "employee_utilization"),
     (jobs.report_refresh, PLANS, "report_row_counts"),
     (jobs.active_employees, OPS, "active_employees"),
     (jobs.entries_in_period, OPS, "entries_in_period"),

@@ -1,8 +1,13 @@
 """Shape of the physical plans: one fact scan per report, pushed filters, pruned
 columns, no Python UDF, and aggregation before any join with the fact table."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
+from hourglass.operators.lookups import roster
+from hourglass.operators.measures import allocated_seconds, with_group_total
 from hourglass.plans import reports
 from hourglass.sources.tables import load_tables
 
@@ -90,3 +95,27 @@ def test_no_cross_joins_or_python_in_any_job(spark, data_dir, job):
     text = final_plan(job(spark, f"{data_dir}/sf0.001"))
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in text, (banned, text)
+
+
+def test_busy_project_is_joined_to_its_total_by_many_tasks(spark):
+    rows = spark.range(2000).selectExpr("1L AS project_id", "id AS user_id", "1L AS seconds")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        joined = with_group_total(rows, ["project_id"], "seconds", "total")
+        parts = joined.groupBy(F.spark_partition_id(), "total").count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {r.total for r in parts} == {2000}
+    assert len(parts) > 3 and max(r["count"] for r in parts) < 1200
+
+
+def test_flags_are_filtered_at_the_scan(spark, data_dir):
+    t = load_tables(spark, f"{data_dir}/sf0.001")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")  # else the plan's text is cut off
+    assert "EqualTo(active,1)" in plan(roster(t.user_details))
+    allocated = plan(allocated_seconds(t.timesheet, dt.date(2022, 1, 1), dt.date(2022, 12, 31)))
+    assert "EqualTo(status,1)" in allocated and allocated.count("Exchange hashpartitioning") == 1

@@ -1,13 +1,14 @@
 """Streaming totals: entry files arriving over several runs, with stops in between."""
 
 import os
+import time
 from collections import Counter
 
 import pytest
 
 from hourglass.operators.measures import project_hours
 from hourglass.plans import reports
-from hourglass.plans.publish import STAGING
+from hourglass.sources.schemas import TIMESHEET
 from hourglass.sources.tables import load_tables, read_table
 from hourglass.streaming import totals
 
@@ -63,15 +64,39 @@ def test_utilization_stream_matches_batch_report(spark, data_dir, scratch):
     assert got == want
 
 
-def test_view_before_any_entry(spark, data_dir, scratch):
+def test_view_tells_no_entries_from_a_missing_table(spark, data_dir, scratch):
     tables = load_tables(spark, f"{data_dir}/sf0.001")
-    view = totals.project_hours_view(spark, tables.project_details, os.path.join(scratch, "none"))
-    rows = view.collect()
+    landing, checkpoint, sink = (os.path.join(scratch, x) for x in ("landing", "ckpt", "tables"))
+    os.makedirs(landing)
+    with pytest.raises(FileNotFoundError):
+        totals.project_hours_view(spark, tables.project_details, sink)
+    totals.update_project_hours(spark, landing, checkpoint, sink)
+    rows = totals.project_hours_view(spark, tables.project_details, sink).collect()
     assert len(rows) == tables.project_details.count()
     assert all(r.seconds is None for r in rows)
 
 
-def test_stream_failing_mid_way_resumes_without_recount(spark, data_dir, scratch):
+def test_files_with_old_times_count(spark, scratch):
+    landing, checkpoint, sink = (os.path.join(scratch, x) for x in ("landing", "ckpt", "tables"))
+    os.makedirs(landing)
+    projects = spark.createDataFrame([(1, "one")], "project_id bigint, project_name string")
+    for i, (hours, days_ago) in enumerate([("1:00:00", 0), ("2:00:00", 10), ("4:00:00", 0)]):
+        land(spark.createDataFrame([(1, 1, None, hours, None, 1)], TIMESHEET), scratch, landing, i)
+        then = time.time() - days_ago * 86400
+        os.utime(os.path.join(landing, f"timesheet-{i:03d}.parquet"), (then, then))
+        totals.update_project_hours(spark, landing, checkpoint, sink)
+    assert totals.project_hours_view(spark, projects, sink).first().seconds == 7 * 3600
+
+
+def test_checkpoint_of_another_period_is_refused(spark, data_dir, scratch):
+    landing, checkpoint, sink = (os.path.join(scratch, x) for x in ("landing", "ckpt", "tables"))
+    os.makedirs(landing)
+    totals.update_employee_utilization(spark, landing, "2022-01-01", "2022-12-31", checkpoint, sink)
+    with pytest.raises(ValueError, match="belongs to"):
+        totals.update_employee_utilization(spark, landing, "2023-01-01", "2023-12-31", checkpoint, sink)
+
+
+def test_stream_failing_mid_way_resumes_without_recount(spark, data_dir, scratch, monkeypatch):
     tables = load_tables(spark, f"{data_dir}/sf0.001")
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
@@ -80,15 +105,13 @@ def test_stream_failing_mid_way_resumes_without_recount(spark, data_dir, scratch
     land(parts[0], scratch, landing, 0)
     totals.update_project_hours(spark, landing, checkpoint, sink)
 
-    # A plain file where the sink stages its writes makes the next batch fail.
-    blocker = os.path.join(sink, STAGING)
-    os.rename(blocker, blocker + ".moved")
-    with open(blocker, "w") as fh:
-        fh.write("blocks the sink")
+    def stopped(*_):
+        raise OSError("stopped")
+
     land(parts[1], scratch, landing, 1)
-    with pytest.raises(Exception):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(totals, "publish_snapshot", stopped)
         totals.update_project_hours(spark, landing, checkpoint, sink)
-    os.remove(blocker)
 
     land(parts[2], scratch, landing, 2)
     totals.update_project_hours(spark, landing, checkpoint, sink)
