@@ -27,8 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _is_level(tree: DataFrame) -> bool:
     """Whether every node hangs under one other that hangs under none."""
-    ends = tree.select(F.explode(F.array(F.struct(F.col("node").alias("end"), F.lit(1).alias("up")), F.struct("below", F.lit(0)))))
-    counts = ends.select("col.*").groupBy("end").agg(F.sum("up").alias("up"), F.count("*").alias("all"))
+    ends = tree.select(F.col("node").alias("end"), F.lit(1).alias("up")).union(tree.select("below", F.lit(0)))
+    counts = ends.groupBy("end").agg(F.sum("up").alias("up"), F.count("*").alias("all"))
     return counts.where("up > 1 or up = 1 and all > 1").isEmpty()
 
 
