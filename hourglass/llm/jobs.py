@@ -78,7 +78,7 @@ def packed_pieces(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Where each tokenized piece of the documents lies in sequences of 4096 tokens, with a checksum of its ids."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
-    pieces = docs.select("doc_id", F.explode(packing.token_pieces(F.col("text"), tokenizer)).alias("p"))
+    pieces = docs.select("doc_id", F.explode(packing.token_pieces(F.col("text"), tokenizer, plain_words=True)).alias("p"))
     pieces = pieces.select("doc_id", "p.piece", "p.start", "p.length", F.crc32("p.ids").alias("ids_crc32"))
     return packing.pack(pieces)
 

@@ -9,6 +9,7 @@ planned place: the result is the plan for the whole corpus, not one for each par
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,16 +23,22 @@ from hourglass.llm.running import running_total
 from hourglass.llm.storage import saved
 
 #: Words whose ids a worker remembers. Beyond it the memory is emptied and filled anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 900_000
+#: Between an ASCII letter and the ASCII punctuation after it, apostrophes apart.
+_WORD_END = re.compile(rb"(?<=[A-Za-z])(?=[!-&(-/:-@\[-`{-~])")
 _tokenizers: dict[int, tuple] = {}
 
 
-def token_pieces(text: Column, tokenizer: str, length: int = 4096, end_id: int = 1) -> Column:
+def token_pieces(
+    text: Column, tokenizer: str, length: int = 4096, end_id: int = 1, plain_words: bool = False
+) -> Column:
     """Cut each tokenized text into an array of (piece, start, length, ids).
 
     ``tokenizer`` is the content of a ``tokenizers`` JSON file whose tokens do not span ASCII
     white space and whose result for a word does not depend on its neighbours. Then each distinct
-    word is encoded once per worker. ``ids`` holds unsigned little-endian 32-bit numbers.
+    word is encoded once per worker. ``plain_words`` tells that the tokenizer also ignores case and
+    never joins a letter with punctuation other than an apostrophe; fewer words are distinct then.
+    Its special tokens must begin with ``<|``. ``ids`` holds unsigned little-endian 32-bit numbers.
     ``end_id`` closes every document; a null text is that id alone. Only documents longer than
     ``length`` are cut, and only their last piece may be shorter.
     """
@@ -43,7 +50,7 @@ def token_pieces(text: Column, tokenizer: str, length: int = 4096, end_id: int =
     def pieces(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
-            ids = _encode((text.as_py() or "").encode(), tokenizer) + end
+            ids = _encode((text.as_py() or "").encode(), tokenizer, plain_words) + end
             parts = [ids[at : at + 4 * length] for at in range(0, len(ids), 4 * length)]
             rows.append([
                 {"piece": i, "start": i * length, "length": len(part) // 4, "ids": part} for i, part in enumerate(parts)
@@ -53,13 +60,15 @@ def token_pieces(text: Column, tokenizer: str, length: int = 4096, end_id: int =
     return pieces(text)
 
 
-def _encode(text: bytes, tokenizer: str) -> bytes:
+def _encode(text: bytes, tokenizer: str, plain_words: bool) -> bytes:
     key = hash(tokenizer)
     if key not in _tokenizers:
         from tokenizers import Tokenizer
 
         _tokenizers[key] = Tokenizer.from_str(tokenizer), {}
     encoder, known = _tokenizers[key]
+    if plain_words and b"<|" not in text:
+        text = _WORD_END.sub(b" ", text.lower())
     words = text.split()
     if new := [w for w in set(words) if w not in known]:
         if len(known) + len(new) > REMEMBERED_WORDS:
