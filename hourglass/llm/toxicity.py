@@ -35,11 +35,12 @@ IDENTITY_TERMS = (
 def swapped(text: str, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> str:
     """The text with each identity term replaced by the next of its kind, upper case kept at its start."""
     following = {term: kind[(i + 1) % len(kind)] for kind in terms for i, term in enumerate(kind)}
-    if not following:
+    if following.keys().isdisjoint(re.findall(r"\w+", text.lower())):
         return text
 
     def swap(match: re.Match) -> str:
-        other = following[match[0].lower()]
+        # Ignoring case, patterns also take the long s and the dotless i, which lower() leaves as they are.
+        other = following.get(match[0].lower(), match[0])
         return other.capitalize() if match[0][0].isupper() else other
 
     return re.sub(rf"\b(?:{'|'.join(map(re.escape, following))})\b", swap, text, flags=re.IGNORECASE)
@@ -60,11 +61,14 @@ def fit(
     model = Ftrl(settings)
     rows = []
     for text, label in examples:
-        own, other = text or "", swapped(text or "", terms)
-        at = features(own, settings.bits)
-        # The n-grams that the swap removes and brings: all others cancel out of the difference.
-        changed = np.setxor1d(at, features(other, settings.bits)) if penalty and other != own else at[:0]
-        rows.append((at, changed, np.where(np.isin(changed, at), 1.0, -1.0), label))
+        own = text or ""
+        other = swapped(own, terms) if penalty else own
+        at, changed, sign = features(own, settings.bits), np.empty(0, np.int64), np.empty(0)
+        if other != own:
+            # The n-grams that the swap removes and brings: all others cancel out of the difference.
+            changed = np.setxor1d(at, features(other, settings.bits))
+            sign = np.where(np.isin(changed, at), 1.0, -1.0)
+        rows.append((at, changed, sign, label))
     order = np.random.default_rng(7)
     for _ in range(settings.passes):
         for i in order.permutation(len(rows)):

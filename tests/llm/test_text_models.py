@@ -56,6 +56,7 @@ def test_naming_a_group_does_not_raise_the_score():
 def test_swapping_keeps_case_and_other_words():
     assert toxicity.swapped("Women and girls; womenfolk") == "Men and boys; womenfolk"
     assert toxicity.swapped("no groups") == "no groups"
+    assert toxicity.swapped("men, whıte girlſ") == "women, whıte girlſ"
 
 
 def test_line_rules():
