@@ -13,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourglass.functions.columns import name_order_key
-from hourglass.functions.periods import DEFAULT_MONTHS, DEFAULT_PERIOD
-from hourglass.operators import entries, lookups, measures
+from hourglass.functions.periods import DEFAULT_MONTHS, DEFAULT_PERIOD, parse_period
+from hourglass.operators import entries, lookups, measures, submissions
 from hourglass.plans import publish, reports
 from hourglass.session import work_folder
-from hourglass.sources.tables import load_tables, table_path
-from hourglass.streaming import totals
+from hourglass.sources.tables import load_tables, read_table, table_path
+from hourglass.streaming import current_entries, totals
 
 START, END = DEFAULT_PERIOD
 FIRST_MONTH, LAST_MONTH = DEFAULT_MONTHS
@@ -235,6 +235,35 @@ def billing_fanout_audit(spark: SparkSession, tables_root: str) -> DataFrame:
     return measures.billing_fanout_audit(t.timesheet, t.project_details, t.project_user_mapping, t.user_details)
 
 
+def timesheet_gaps(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Runs of weekdays in the default period for which an active employee logged no time."""
+    t = load_tables(spark, tables_root)
+    return measures.timesheet_gaps(t.user_details, t.timesheet, *parse_period(START, END))
+
+
+def double_submissions(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Equal submissions, telling entries sent twice from separate entries that are alike."""
+    return submissions.double_submissions(read_table(spark, tables_root, "time_entry_submissions"))
+
+
+def late_entries(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Submissions that came after utilization had been published for their day."""
+    return submissions.late_entries(
+        read_table(spark, tables_root, "time_entry_submissions"), read_table(spark, tables_root, "report_publications")
+    )
+
+
+def utilization_restatement(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Published utilization beside today's, wherever late or corrected entries changed it."""
+    t = load_tables(spark, tables_root)
+    return submissions.utilization_restatement(
+        read_table(spark, tables_root, "time_entry_submissions"),
+        read_table(spark, tables_root, "report_publications"),
+        t.user_details,
+        t.project_details,
+    )
+
+
 # Publication
 
 
@@ -283,3 +312,11 @@ def employee_utilization_stream(spark: SparkSession, tables_root: str) -> DataFr
     run = work_folder(spark, "utilization-stream")
     totals.update_employee_utilization(spark, _entry_files(tables_root), START, END, f"{run}/checkpoint", f"{run}/tables")
     return totals.employee_utilization_view(spark, tables.user_details, tables.project_details, f"{run}/tables")
+
+
+def current_time_entries(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Consume the log of submissions as a stream and return the valid version of every entry."""
+    run = work_folder(spark, "current-entries-stream")
+    source = table_path(tables_root, "time_entry_submissions*")
+    current_entries.update_current_entries(spark, source, f"{run}/checkpoint", f"{run}/table")
+    return current_entries.read_current_entries(spark, f"{run}/table")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions.columns import (
@@ -157,6 +157,37 @@ def missing_timesheets(roster_df: DataFrame, timesheet: DataFrame, start: dt.dat
     return roster_df.join(logged, "user_id", "left_anti").select("user_id", "Employee_Name")
 
 
+def timesheet_gaps(user_details: DataFrame, timesheet: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per active employee: the longest runs of weekdays in the period without any entry.
+
+    Weekdays are numbered through, so that a Friday and the next Monday are neighbours and a gap
+    lies between two logged numbers that do not follow one another.
+    """
+    monday = start - dt.timedelta(days=start.weekday())
+    first, last = min(start.weekday(), 5), (end - monday).days // 7 * 5 + min(end.weekday(), 4)
+    days = F.datediff("task_date", F.lit(monday))
+    logged = (
+        timesheet.where(in_period("task_date", start, end) & (F.weekday("task_date") < 5))
+        .select("user_id", (F.floor(days / 7) * 5 + days % 7).cast("int").alias("day"))
+        .distinct()
+    )
+    active = user_details.where(flag_is("active", 1)).select("user_id")
+    # The day before the period counts as logged for everyone, and so does the day after it.
+    marks = active.withColumn("day", F.lit(first - 1)).unionByName(logged.join(active, "user_id"))
+    following = F.lead("day", 1, last + 1).over(Window.partitionBy("user_id").orderBy("day"))
+    gaps = marks.withColumn("missing_days", (following - F.col("day") - 1).cast("bigint")).where("missing_days > 0")
+
+    def date_of(day: Column) -> Column:
+        return F.date_add(F.lit(monday), (F.floor(day / 5) * 7 + day % 5).cast("int"))
+
+    return gaps.select(
+        "user_id",
+        date_of(F.col("day") + 1).alias("gap_start"),
+        date_of(F.col("day") + F.col("missing_days")).alias("gap_end"),
+        "missing_days",
+    )
+
+
 def project_hours(project_details: DataFrame, timesheet: DataFrame) -> DataFrame:
     """Every project with its lifetime worked seconds and hours, NULL when none."""
     totals = project_seconds(timesheet).select("project_id", "seconds")

@@ -54,6 +54,26 @@ TIMESHEET = T.StructType(
     ]
 )
 
+# The log of submitted time entries: each row is one version of an entry.
+TIME_ENTRY_SUBMISSIONS = T.StructType(
+    [
+        T.StructField("submission_id", T.LongType(), False),
+        T.StructField("entry_id", T.LongType(), False),
+        T.StructField("submitted_at", T.TimestampNTZType(), False),
+        *TIMESHEET.fields,
+    ]
+)
+
+REPORT_PUBLICATIONS = T.StructType(
+    [
+        T.StructField("publication_id", T.LongType(), False),
+        T.StructField("report", T.StringType(), False),
+        T.StructField("period_start", T.DateType(), True),
+        T.StructField("period_end", T.DateType(), True),
+        T.StructField("published_at", T.TimestampNTZType(), False),
+    ]
+)
+
 SCHEMAS = {
     "user_details": USER_DETAILS,
     "project_details": PROJECT_DETAILS,
@@ -63,6 +83,12 @@ SCHEMAS = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+# Logs kept beside the source tables; the reports do not read them.
+LOG_SCHEMAS = {
+    "time_entry_submissions": TIME_ENTRY_SUBMISSIONS,
+    "report_publications": REPORT_PUBLICATIONS,
+}
+
 # The key each table is sliced on when it is read in parallel over JDBC.
 # The time entry table has no key; it is sliced by day instead.
 SLICE_COLUMNS = {

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourglass.sources.schemas import SCHEMAS
+from hourglass.sources.schemas import LOG_SCHEMAS, SCHEMAS
 from hourglass.sources.versions import current_version
 
 
@@ -61,13 +61,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table stored as Parquet under ``root/<name>.parquet``.
+    """Read one source table or log stored as Parquet under ``root/<name>.parquet``.
 
     Columns stored in another type, such as days with a time, are cast to the declared one; of a
     table kept in versions the latest complete one is read.
     """
     path = table_path(root, name)
-    return conform(spark.read.parquet(current_version(spark, path) or path), SCHEMAS[name])
+    return conform(spark.read.parquet(current_version(spark, path) or path), (SCHEMAS | LOG_SCHEMAS)[name])
 
 
 def load_tables(spark: SparkSession, root: str) -> Tables:

@@ -19,6 +19,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourglass.functions.columns import duration_seconds, flag_is, hours_from_seconds, in_period
 from hourglass.functions.periods import parse_period
@@ -29,17 +30,19 @@ from hourglass.sources.schemas import TIMESHEET
 from hourglass.sources.versions import current_version, filesystem
 
 
-def read_entry_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_entry_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None = None, schema: T.StructType = TIMESHEET
+) -> DataFrame:
     """Time entries as a stream from a folder or glob of Parquet files, with the declared schema."""
     # By default a file more than a week older than the newest one seen is ignored, which would
     # lose files that were moved, restored or copied with their times. A century lifts that.
-    reader = spark.readStream.schema(TIMESHEET).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
 
 
-def _claim(spark: SparkSession, checkpoint: str, purpose: str) -> None:
+def claim_checkpoint(spark: SparkSession, checkpoint: str, purpose: str) -> None:
     """Note in the checkpoint what it is for; another purpose is refused from then on.
 
     The state of a checkpoint belongs to one table and period, which Spark itself does not check.
@@ -61,7 +64,7 @@ def _run(aggregate: DataFrame, checkpoint: str, sink_root: str, name: str, purpo
             raise FileNotFoundError(f"{name} is missing under {sink_root}, though the checkpoint has published it")
         # An empty table to begin with: whatever reads it can tell "nothing yet" from "missing".
         publish_snapshot(spark.createDataFrame([], aggregate.schema), sink_root, name)
-    _claim(spark, checkpoint, purpose)
+    claim_checkpoint(spark, checkpoint, purpose)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         publish_snapshot(batch, sink_root, name)

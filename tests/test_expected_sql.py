@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from hourglass import jobs
-from hourglass.sources.schemas import TABLE_NAMES
+from hourglass.sources.schemas import LOG_SCHEMAS, TABLE_NAMES
 
 PLANS = "hourglass.plans"
 OPS = "hourglass.operators"
@@ -52,6 +52,11 @@ CASES = [
     (jobs.implausible_durations, OPS, "implausible_durations"),
     (jobs.unparseable_durations, OPS, "unparseable_durations"),
     (jobs.billing_fanout_audit, OPS, "billing_fanout_audit"),
+    (jobs.timesheet_gaps, OPS, "timesheet_gaps"),
+    (jobs.double_submissions, OPS, "double_submissions"),
+    (jobs.late_entries, OPS, "late_entries"),
+    (jobs.utilization_restatement, OPS, "utilization_restatement"),
+    (jobs.current_time_entries, "hourglass.streaming", "current_time_entries"),
     (jobs.project_hours_stream, OPS, "project_hours"),
     (jobs.employee_utilization_stream, "hourglass.streaming", "employee_utilization_by_user"),
 ]
@@ -59,7 +64,7 @@ CASES = [
 
 def duck(tables_dir):
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, *LOG_SCHEMAS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con
 
