@@ -5,49 +5,73 @@ mix gets the fair schedule of Pfair scheduling: its block i may not come before
 must have come by slot (i + 1) / w. Taking, slot by slot, the released block with the earliest
 deadline meets all deadlines, so that at any point each source is within one block of its share.
 
-Shares are whole numbers of slots in a cycle. The schedule repeats with the cycle, so it is worked
-out once, for one cycle, and each document finds its slot from the number of its block.
+Releases and deadlines follow from the weights themselves over the whole corpus, not from shares
+rounded to a cycle, so that nothing adds up however long the mix is. One task plans all blocks,
+since each slot depends on those before; it reads a row per source and never sees a document.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.llm.running import running_total
 from hourglass.llm.storage import saved
 
-#: Slots in a cycle: shares are multiples of one in so many.
-CYCLE = 1000
-#: Stands for all sources beyond the largest ``CYCLE // 2``.
+#: The largest weight as a whole number; with whole numbers releases and deadlines are exact.
+LARGEST_SHARE = 1 << 50
+#: How many of the largest sources have a weight of their own.
+NAMED = 500
+#: Stands for all sources beyond them.
 OTHERS = "(others)"
 
 
-def slots(shares: dict[str, int]) -> list[tuple[str, int, int]]:
-    """(source, block, slot) for one cycle of ``sum(shares.values())`` slots, by earliest deadline."""
-    cycle = sum(shares.values())
-    coming = [(0, source, 0) for source in sorted(shares)]  # (release, source, block)
-    ready: list[tuple[int, str, int]] = []  # (deadline, source, block)
-    plan = []
-    for slot in range(cycle):
-        while coming and coming[0][0] <= slot:
+def slots(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """(source, block, slot) of all ``blocks`` of each source, by earliest deadline.
+
+    Sources are known by their position. Once one has run out, blocks of the others move up.
+    """
+    if not all(w > 0 for w in weights):
+        raise ValueError("weights must be positive")
+    largest = max(weights, default=1)
+    shares = [max(1, round(w / largest * LARGEST_SHARE)) for w in weights]
+    whole = sum(shares)
+    coming = [(0, source, 0) for source, many in enumerate(blocks) if many]  # (release, source, block)
+    ready: list[tuple[int, int, int]] = []  # (deadline, source, block)
+    now = 0
+    for slot in range(sum(blocks)):
+        if not ready:
+            now = max(now, coming[0][0])
+        while coming and coming[0][0] <= now:
             _, source, block = heapq.heappop(coming)
-            heapq.heappush(ready, (-(-(block + 1) * cycle // shares[source]), source, block))
+            heapq.heappush(ready, (-(-(block + 1) * whole // shares[source]), source, block))
         _, source, block = heapq.heappop(ready)
-        plan.append((source, block, slot))
-        if block + 1 < shares[source]:
-            heapq.heappush(coming, ((block + 1) * cycle // shares[source], source, block + 1))
-    return plan
+        yield source, block, slot
+        now += 1
+        if block + 1 < blocks[source]:
+            heapq.heappush(coming, ((block + 1) * whole // shares[source], source, block + 1))
+
+
+def _plan(sources: DataFrame) -> DataFrame:
+    """The slot of every block of ``sources`` (source, weight, blocks)."""
 
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches).combine_chunks()
+        planned = slots(table["weight"].to_pylist(), table["blocks"].to_pylist())
+        while some := list(islice(planned, 50_000)):
+            source, block, slot = (pa.array(x, pa.int64()) for x in zip(*some, strict=True))
+            names = table["source"].take(source).combine_chunks()
+            yield pa.RecordBatch.from_arrays([names, block, slot], ["planned", "turn", "slot"])
 
-def whole_shares(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Slots in a cycle for each source, at least one, in proportion to the weights."""
-    total = sum(weights.values())
-    if not all(w > 0 for w in weights.values()) or len(weights) > cycle:
-        raise ValueError(f"weights must be positive, for at most {cycle} sources")
-    return {source: max(1, round(cycle * w / total)) for source, w in weights.items()}
+    in_order = sources.select("source", "weight", "blocks").repartition(1).sortWithinPartitions("source")
+    return in_order.mapInArrow(plan, "planned string, turn bigint, slot bigint")
 
 
 def schedule(
@@ -60,36 +84,25 @@ def schedule(
     more than their part. Sources not named in ``weights``, a null one among them, share one weight
     of the mean as ``OTHERS``. A source's documents come in random but fixed order, and a document
     belongs to the block in which it starts. Every document comes once: when a source has run out,
-    its slots stay empty and the others keep their proportions. Null texts count as empty.
+    the others keep their proportions. Null texts count as empty.
     """
     sized = docs.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("chars"))
     sized = saved(sized, "document-sizes")
     if weights is None:
         sizes = sized.where("source is not null").groupBy("source").agg(F.sum("chars").alias("chars"))
-        largest = sizes.orderBy(F.desc("chars"), "source").limit(CYCLE // 2).collect()
+        largest = sizes.orderBy(F.desc("chars"), "source").limit(NAMED).collect()
         weights = {r["source"]: max(1, r["chars"]) ** flatten for r in largest}
     named = F.coalesce(F.col("source").isin(list(weights)), F.lit(False))
-    mixed_as = F.when(named, F.col("source")).otherwise(OTHERS)
-    if not weights or not sized.where(~named).isEmpty():
-        weights = weights | {OTHERS: sum(weights.values()) / max(1, len(weights)) or 1.0}
-    shares = whole_shares(weights)
-    cycle = sum(shares.values())
-
-    placed = running_total(
-        sized.withColumn("mixed_as", mixed_as), "mixed_as", F.xxhash64("doc_id", "source", "chars"), F.col("chars"), "start"
-    )
-    spark = docs.sparkSession
-    # One row for each slot of a cycle, whatever the size of the corpus.
-    plan = spark.createDataFrame(
-        [(source, block, slot, shares[source]) for source, block, slot in slots(shares)],
-        "mixed_as string, turn int, at int, share int",
-    )
-    share = spark.createDataFrame(list(shares.items()), "mixed_as string, share int")
-    placed = placed.withColumn("block", F.floor(F.col("start") / block_chars)).join(F.broadcast(share), "mixed_as")
-    placed = placed.withColumn("turn", (F.col("block") % F.col("share")).cast("int"))
-    placed = placed.join(F.broadcast(plan.drop("share")), ["mixed_as", "turn"])
-    slot = F.floor(F.col("block") / F.col("share")) * cycle + F.col("at")
-    return placed.select("doc_id", "source", "mixed_as", "block", slot.alias("slot"), "start")
+    weights = weights | {OTHERS: sum(weights.values()) / max(1, len(weights)) or 1.0}
+    sized = sized.withColumn("mixed_as", F.when(named, F.col("source")).otherwise(OTHERS))
+    targets = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
+    sizes = sized.groupBy(F.col("mixed_as").alias("source")).agg((F.floor(F.sum("chars") / block_chars) + 1).alias("blocks"))
+    plan = saved(_plan(sizes.join(targets, "source")), "mix-plan")
+
+    placed = running_total(sized, "mixed_as", F.xxhash64("doc_id", "source", "chars"), F.col("chars"), "start")
+    placed = placed.withColumn("block", F.floor(F.col("start") / block_chars))
+    placed = placed.join(plan, (F.col("mixed_as") == F.col("planned")) & (F.col("block") == F.col("turn")))
+    return placed.select("doc_id", "source", "mixed_as", "block", "slot", "start")
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, part_chars: int = 16_000_000) -> DataFrame:

@@ -66,14 +66,27 @@ def test_lengths_out_of_range_are_refused(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id bigint, length bigint"), 64).collect() == []
 
 
-def test_each_source_stays_within_one_block_of_its_share():
-    shares = mixing.whole_shares({"a": 5.0, "b": 2.0, "c": 1.1, "d": 0.01})
-    cycle, taken = sum(shares.values()), Counter()
-    for source, block, slot in mixing.slots(shares):
+@pytest.mark.parametrize(
+    "weights", [[5.0, 2.0, 1.1, 0.01], [100.0] + [1.37 + i / 50 for i in range(19)], [0.5] + [0.5 / 3000] * 3000]
+)
+def test_each_source_stays_within_one_block_of_its_share(weights):
+    length = 30_000
+    shares = np.array(weights) / sum(weights)
+    taken = np.zeros(len(weights), int)
+    for source, block, slot in mixing.slots(weights, [int(length * w) + 2 for w in shares]):
         assert taken[source] == block
         taken[source] += 1
-        assert all(abs(taken[s] - shares[s] * (slot + 1) / cycle) < 1 for s in shares)
-    assert taken == shares
+        if slot % 7 == 0:
+            assert abs(taken - shares * (slot + 1)).max() < 1 + 1e-6
+        if slot == length:
+            break
+
+
+def test_blocks_of_sources_that_run_out_all_have_a_slot():
+    placed = list(mixing.slots([1.0, 1000.0, 1.0], [50, 3, 0]))
+    assert Counter(s for s, _, _ in placed) == {0: 50, 1: 3}
+    assert [slot for _, _, slot in placed] == list(range(53))
+    assert list(mixing.slots([], [])) == []
 
 
 def test_every_document_has_one_place(spark):
