@@ -25,10 +25,6 @@ from hourglass.llm.storage import saved
 
 #: The largest weight as a whole number; with whole numbers releases and deadlines are exact.
 LARGEST_SHARE = 1 << 50
-#: How many of the largest sources have a weight of their own.
-NAMED = 500
-#: Stands for all sources beyond them.
-OTHERS = "(others)"
 
 
 def slots(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int, int]]:
@@ -75,34 +71,37 @@ def _plan(sources: DataFrame) -> DataFrame:
 
 
 def schedule(
-    docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.7, block_chars: int = 100_000
+    docs: DataFrame, weights: dict[str | None, float] | None = None, flatten: float = 0.7, block_chars: int = 100_000
 ) -> DataFrame:
-    """(doc_id, source, mixed_as, block, slot, start) for every row of ``docs`` (doc_id, text, source).
+    """(doc_id, source, block, slot, start) for every row of ``docs`` (doc_id, text, source).
 
     Reading documents by ``slot`` and ``start`` gives the mix. ``weights`` are the target shares of
     text; without them a source weighs its size to the power ``flatten``, which gives small sources
-    more than their part. Sources not named in ``weights``, a null one among them, share one weight
-    of the mean as ``OTHERS``. A source's documents come in random but fixed order, and a document
-    belongs to the block in which it starts. Every document comes once: when a source has run out,
-    the others keep their proportions. Null texts count as empty.
+    more than their part. Sources not named in ``weights`` weigh as much for their flattened size
+    as the named ones do together. Every source has a weight of its own, and rows without one are a
+    source like others. A source's documents come in random but fixed order, and a document belongs
+    to the block in which it starts. Every document comes once: when a source has run out, the
+    others keep their proportions. Null texts count as empty.
     """
     sized = docs.select("doc_id", "source", F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("chars"))
     sized = saved(sized, "document-sizes")
-    if weights is None:
-        sizes = sized.where("source is not null").groupBy("source").agg(F.sum("chars").alias("chars"))
-        largest = sizes.orderBy(F.desc("chars"), "source").limit(NAMED).collect()
-        weights = {r["source"]: max(1, r["chars"]) ** flatten for r in largest}
-    named = F.coalesce(F.col("source").isin(list(weights)), F.lit(False))
-    weights = weights | {OTHERS: sum(weights.values()) / max(1, len(weights)) or 1.0}
-    sized = sized.withColumn("mixed_as", F.when(named, F.col("source")).otherwise(OTHERS))
-    targets = docs.sparkSession.createDataFrame([(s, float(w)) for s, w in weights.items()], "source string, weight double")
-    sizes = sized.groupBy(F.col("mixed_as").alias("source")).agg((F.floor(F.sum("chars") / block_chars) + 1).alias("blocks"))
-    plan = saved(_plan(sizes.join(targets, "source")), "mix-plan")
-
-    placed = running_total(sized, "mixed_as", F.xxhash64("doc_id", "source", "chars"), F.col("chars"), "start")
+    sources = sized.groupBy("source").agg(F.sum("chars").alias("chars")).select(
+        "source",
+        F.pow(F.greatest("chars", F.lit(1)), F.lit(flatten)).alias("weight"),
+        (F.floor(F.col("chars") / block_chars) + 1).alias("blocks"),
+    )
+    if weights:
+        targets = [(source, float(weight)) for source, weight in weights.items()]
+        targets = docs.sparkSession.createDataFrame(targets, "named string, target double")
+        sources = saved(sources.join(targets, F.col("source").eqNullSafe(F.col("named")), "left"), "source-weights")
+        scale = sources.where("target is not null").select(F.sum("target") / F.sum("weight")).first()[0] or 1.0
+        sources = sources.withColumn("weight", F.coalesce("target", F.col("weight") * scale))
+    plan = saved(_plan(sources), "mix-plan")
+
+    placed = running_total(sized, "source", F.xxhash64("doc_id", "source", "chars"), F.col("chars"), "start")
     placed = placed.withColumn("block", F.floor(F.col("start") / block_chars))
-    placed = placed.join(plan, (F.col("mixed_as") == F.col("planned")) & (F.col("block") == F.col("turn")))
-    return placed.select("doc_id", "source", "mixed_as", "block", "slot", "start")
+    placed = placed.join(plan, F.col("source").eqNullSafe(F.col("planned")) & (F.col("block") == F.col("turn")))
+    return placed.select("doc_id", "source", "block", "slot", "start")
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, part_chars: int = 16_000_000) -> DataFrame:

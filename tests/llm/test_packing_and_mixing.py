@@ -92,14 +92,26 @@ def test_blocks_of_sources_that_run_out_all_have_a_slot():
 def test_every_document_has_one_place(spark):
     docs = spark.createDataFrame(documents(), DOCS)
     placed = mixing.schedule(docs, {"a": 3, "b": 1}, block_chars=500).collect()
-    assert len(placed) == len(documents())
-    assert {r.mixed_as for r in placed} == {"a", "b", mixing.OTHERS}
-    assert {r.source for r in placed if r.mixed_as == mixing.OTHERS} == {"c", None}
-    for source in ("a", "b"):  # later blocks of a source come later
-        own = sorted((r.start, r.slot) for r in placed if r.mixed_as == source)
+    assert Counter((r.doc_id, r.source) for r in placed) == Counter((r.doc_id, r.source) for r in docs.collect())
+    assert {r.source for r in placed} == {"a", "b", "c", None}
+    assert len({r.slot for r in placed}) == len({(r.source, r.block) for r in placed})
+    for source in ("a", "b", "c", None):  # later blocks of a source come later
+        own = sorted((r.start, r.slot) for r in placed if r.source == source)
         assert [slot for _, slot in own] == sorted(slot for _, slot in own)
 
 
+def test_many_sources_and_a_null_one_are_mixed_all_along(spark):
+    # 1200 equal sources, and as much text again without a source.
+    rows = [(i, "x" * 100, f"s{i % 1200}" if i < 4800 else None) for i in range(9600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    placed = mixing.schedule(docs, flatten=1.0, block_chars=100).orderBy("slot", "start").collect()
+    assert len(placed) == len(rows)
+    for part in range(0, 9600, 2400):
+        counts = Counter(r.source for r in placed[part : part + 2400])
+        assert abs(counts.pop(None) - 1200) <= 2
+        assert len(counts) >= 1100 and max(counts.values()) <= 2
+
+
 def test_mixed_order_keeps_all_rows(spark):
     docs = spark.createDataFrame(documents(), DOCS)
     mixed = mixing.in_mixed_order(docs, part_chars=50_000)
