@@ -38,8 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The place of every tokenized piece of a document in training sequences of 4096 tokens."""
-    return jobs.packed_pieces(spark, docs)
+    """The place of every tokenized piece of a document in training sequences of 4096 tokens.
+
+    Sequences are numbered along the source mix, so that reading them in order keeps its shares.
+    """
+    return jobs.packed_pieces(spark, docs, mixing.places(docs))
 
 
 STAGES = [

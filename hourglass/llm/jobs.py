@@ -74,13 +74,20 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
-def packed_pieces(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Where each tokenized piece of the documents lies in sequences of 4096 tokens, with a checksum of its ids."""
+def packed_pieces(spark: SparkSession, docs: DataFrame, places: DataFrame | None = None) -> DataFrame:
+    """Where each tokenized piece of the documents lies in sequences of 4096 tokens, with a checksum of its ids.
+
+    With ``places`` (doc_id, slot) the sequences follow the order of the slots.
+    """
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
     pieces = docs.select("doc_id", F.explode(packing.token_pieces(F.col("text"), tokenizer, plain_words=True)).alias("p"))
     pieces = pieces.select("doc_id", "p.piece", "p.start", "p.length", F.crc32("p.ids").alias("ids_crc32"))
-    return packing.pack(pieces)
+    if places is None:
+        return packing.pack(pieces)
+    places = places.select(F.col("doc_id").alias("placed_id"), "slot")
+    pieces = pieces.join(places, F.col("doc_id") == F.col("placed_id"), "left").drop("placed_id")
+    return packing.pack(pieces, place="slot")
 
 
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:

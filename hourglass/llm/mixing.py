@@ -104,18 +104,23 @@ def schedule(
     return placed.select("doc_id", "source", "block", "slot", "start")
 
 
+def places(docs: DataFrame, weights: dict[str | None, float] | None = None) -> DataFrame:
+    """(doc_id, slot, start): the earliest place in the :func:`schedule` of each id in ``docs``."""
+    placed = saved(schedule(docs, weights), "mix").where("doc_id is not null")
+    return placed.groupBy("doc_id").agg(F.min(F.struct("slot", "start")).alias("place")).select("doc_id", "place.*")
+
+
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None, part_chars: int = 16_000_000) -> DataFrame:
     """All rows and columns of ``docs`` in the order of their :func:`schedule`.
 
     Partitions follow one another in the mix, so that files written from them do too. Rows without
     an id come first; rows that repeat an id take the earliest place of the id.
     """
-    places = saved(schedule(docs, weights), "mix")
-    places = places.where("doc_id is not null").groupBy(F.col("doc_id").alias("_placed_id"))
-    places = places.agg(F.min(F.struct("slot", "start")).alias("_place"))
+    placed = places(docs, weights).select(F.col("doc_id").alias("_placed_id"), F.struct("slot", "start").alias("_place"))
+    placed = saved(placed, "mix-places")
     total = docs.select(F.sum(F.length("text"))).first()[0] or 0
-    last = places.select(F.max("_place.slot")).first()[0] or 0
+    last = placed.select(F.max("_place.slot")).first()[0] or 0
     parts = total // part_chars + 1
-    joined = docs.join(places.hint("shuffle_hash"), F.col("doc_id") == F.col("_placed_id"), "left")
+    joined = docs.join(placed.hint("shuffle_hash"), F.col("doc_id") == F.col("_placed_id"), "left")
     part = F.coalesce(F.floor(F.col("_place.slot") * parts / (last + 1)), F.lit(0)).cast("int")
     return joined.repartitionById(parts, part).sortWithinPartitions("_place").select(*docs.columns)

@@ -148,11 +148,16 @@ def best_fit_decreasing(counts: dict[int, int], length: int) -> list[tuple[int,
     return runs
 
 
-def pack(pieces: DataFrame, length: int = 4096) -> DataFrame:
+def pack(pieces: DataFrame, length: int = 4096, place: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` between 1 and ``length``.
 
     Sequences are filled without gaps from offset 0. Other columns are kept; equal rows are pieces
     of their own. No pieces give no sequences.
+
+    ``place`` names a column of whole numbers from 0 on, about evenly used, whose order the
+    sequences are to keep; it is left out of the result. Pieces of equal length are then taken in
+    that order, and sequences are numbered by the place of their first and longest piece. Their
+    number does not depend on it. A null place counts as 0.
     """
     pieces = saved(pieces, "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
@@ -163,10 +168,14 @@ def pack(pieces: DataFrame, length: int = 4096) -> DataFrame:
     keys = (runs[:, 0] << 48) + runs[:, 1]
     names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     pieces = pieces.select(*names)
-    counted = running_total(pieces, "length", F.xxhash64(*names), F.lit(1), "_nth")
+    order = F.xxhash64(*names)
+    if place:
+        last = pieces.select(F.max(place)).first()[0] or 0
+        order = _place_order(place, last, order)
+    counted = running_total(pieces, "length", order, F.lit(1), "_nth")
     schema = T.StructType([pieces.schema[c] for c in names]).add("sequence_id", "long").add("offset", "long")
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, nth = batch["length"].to_numpy(), batch["_nth"].to_numpy()
             run = runs[np.searchsorted(keys, (sizes.astype(np.int64) << 48) + nth, side="right") - 1]
@@ -174,4 +183,20 @@ def pack(pieces: DataFrame, length: int = 4096) -> DataFrame:
             places = [run[:, 2] + turn // run[:, 3], run[:, 4] + turn % run[:, 3] * sizes]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), *map(pa.array, places)], [*names, "sequence_id", "offset"])
 
-    return counted.mapInArrow(place, schema)
+    packed = counted.mapInArrow(put, schema)
+    return _numbered_by_place(saved(packed, "packed"), place, last) if place else packed
+
+
+def _place_order(place: str, last: int, ties: Column) -> Column:
+    """Order for a running total: places up to ``last`` spread over the leading 32 bits, then a hash."""
+    spread = F.floor(F.coalesce(F.col(place), F.lit(0)) * (2.0**32 / (last + 1))).cast("bigint")
+    return F.shiftleft(spread, 32).bitwiseOR(F.shiftrightunsigned(ties, 32))
+
+
+def _numbered_by_place(packed: DataFrame, place: str, last: int) -> DataFrame:
+    """``packed`` without ``place``, its sequences numbered by the place of the piece at their start."""
+    starts = packed.where("offset = 0").select(F.col("sequence_id").alias("_planned"), place, F.lit(0).alias("_all"))
+    numbers = running_total(starts, "_all", _place_order(place, last, F.xxhash64("_planned")), F.lit(1), "_number")
+    joined = packed.join(numbers.select("_planned", "_number"), F.col("sequence_id") == F.col("_planned"))
+    columns = [F.col("_number").alias(c) if c == "sequence_id" else F.col(c) for c in packed.columns if c != place]
+    return joined.select(*columns)

@@ -118,3 +118,19 @@ def test_mixed_order_keeps_all_rows(spark):
     assert mixed.columns == docs.columns
     assert Counter(map(tuple, mixed.collect())) == Counter(documents())
     assert mixing.in_mixed_order(docs.limit(0)).collect() == []
+
+
+def test_packed_sequences_follow_the_places_of_their_pieces(spark):
+    # All lengths occur all along the mix, in which a document's place is its id.
+    rows = [(i, 1 + i * 7 % 60, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "doc_id bigint, length bigint, slot bigint")
+    packed = packing.pack(df, 64, place="slot")
+    assert packed.columns == ["doc_id", "length", "sequence_id", "offset"]
+    packed = packed.collect()
+    assert Counter((r.doc_id, r.length) for r in packed) == Counter((i, n) for i, n, _ in rows)
+    starts = [r.doc_id for r in sorted(packed, key=lambda r: r.sequence_id) if r.offset == 0]
+    assert starts == sorted(starts)
+    assert {r.sequence_id for r in packed} == set(range(best_fit([n for _, n, _ in rows], 64)))
+    early = [r.length for r in packed if r.sequence_id < len(starts) // 2 and r.doc_id < 1500]
+    late = [r.length for r in packed if r.sequence_id < len(starts) // 2 and r.doc_id >= 1500]
+    assert sum(early) > 2 * sum(late)
