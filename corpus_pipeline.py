@@ -21,10 +21,22 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    found = simhash_dedup.near_duplicates(docs)
-    copies = found.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near duplicates: the one with the smallest id.
+
+    Rows without an id come after all others; among rows with equal ids a hash of the row decides,
+    and of rows equal in all columns one stays.
+    """
+    # Ids may be missing or repeated, so rows are told apart by their content.
+    hashed = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = simhash_dedup.near_duplicates(hashed.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    rows = hashed.groupBy("_row").agg(F.min("doc_id").alias("id"), F.count("*").alias("_equal"))
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "_row", "_equal")).alias("first")
+    kept = rows.join(groups, "_row").groupBy("component_id").agg(first)
+    kept = saved(kept.select("first._row", "first._equal"), "kept-rows")
+    single = hashed.join(kept.where("_equal = 1"), "_row", "left_semi")
+    repeated = hashed.join(kept.where("_equal > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.union(repeated).select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
