@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from hourglass.llm import (
     chat_format,
     embedding_dedup,
+    fingerprints,
     mixing,
     packing,
+    prefix_trie,
     quality_classifier,
     quality_rules,
     simhash_dedup,
     substring_dedup,
     toxicity,
+    turn_repair,
     warc,
 )
 from hourglass.llm.linear import Settings, labelled_sample
+from hourglass.llm.storage import saved
 from hourglass.session import work_folder
 
 #: The most labelled texts that a classifier is trained on.
@@ -145,3 +149,48 @@ def near_duplicate_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """For each vector how many of its label are nearly equal, its group, and whether it stands for the group."""
     found = embedding_dedup.near_duplicates(_table(spark, tables, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The distinct openings of conversations, with what storing each only once would save.
+
+    A code point counts as a token.
+    """
+    nodes = prefix_trie.prefix_trie(turns, conversations)
+    return nodes.select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"), "ends_sha256"
+    )
+
+
+def edited_fingerprints(versions: DataFrame) -> DataFrame:
+    """Fingerprints of documents and of their edited texts, and how alike these and neighbours are.
+
+    ``versions`` has the columns doc_id, text, edited and next_id, the document to compare with.
+    """
+    sides = F.array(*(F.struct(F.lit(name == "edited").alias("is_edited"), F.col(name).alias("text")) for name in ("text", "edited")))
+    texts = versions.select("doc_id", "next_id", F.explode(sides).alias("side")).select("doc_id", "next_id", "side.*")
+    facts = {"n_chars": F.length(F.coalesce("text", F.lit(""))).cast("bigint"), "digest": F.sha2("text", 256)}
+    found = fingerprints.fingerprints(texts.withColumns(facts), ["doc_id", "next_id", "is_edited", *facts])
+    row = F.struct("fingerprint", *facts)
+    pairs = found.groupBy("doc_id", "next_id").agg(
+        F.any_value(F.when(~F.col("is_edited"), row), True).alias("original"), F.any_value(F.when(F.col("is_edited"), row), True).alias("edited")
+    )
+    pairs = saved(pairs, "fingerprints")
+    following = pairs.select(F.col("doc_id").alias("next_id"), F.col("original.fingerprint").alias("next_fingerprint"))
+    one, edited = F.col("original.fingerprint"), F.col("edited.fingerprint")
+    return pairs.join(following, "next_id").select(
+        "doc_id",
+        "original.n_chars",
+        F.col("edited.digest").alias("edited_sha256"),
+        fingerprints.as_text(one).alias("fingerprint"),
+        fingerprints.as_text(edited).alias("edited_fingerprint"),
+        fingerprints.likeness(one, edited).alias("near_edited"),
+        fingerprints.likeness(one, F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults of each conversation, its cheapest repair and a digest of the repaired turns."""
+    found = turn_repair.repair(turns, conversations)
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    return found.withColumn("repaired_sha256", F.sha2(lines, 256)).drop("turns")

@@ -10,8 +10,10 @@ planned place: the result is the plan for the whole corpus, not one for each par
 from __future__ import annotations
 
 import re
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,9 @@ from hourglass.llm.storage import saved
 
 #: Words whose ids a worker remembers. Beyond it the memory is emptied and filled anew.
 REMEMBERED_WORDS = 900_000
-#: Between an ASCII letter and the ASCII punctuation after it, apostrophes apart.
-_WORD_END = re.compile(rb"(?<=[A-Za-z])(?=[!-&(-/:-@\[-`{-~])")
+#: Printable ASCII, apostrophes apart, white space and the letters of Latin-1. None of them join with a neighbour.
+_PLAIN = re.compile("[\\t-\\r -&(-~À-ÖØ-öø-ÿ]*")
+_PARTS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ\\t-\\r ]+")
 _tokenizers: dict[int, tuple] = {}
 
 
@@ -36,9 +39,10 @@ def token_pieces(
 
     ``tokenizer`` is the content of a ``tokenizers`` JSON file whose tokens do not span ASCII
     white space and whose result for a word does not depend on its neighbours. Then each distinct
-    word is encoded once per worker. ``plain_words`` tells that the tokenizer also ignores case and
-    never joins a letter with punctuation other than an apostrophe; fewer words are distinct then.
-    Its special tokens must begin with ``<|``. ``ids`` holds unsigned little-endian 32-bit numbers.
+    word is encoded once per worker. ``plain_words`` tells that its model works on bytes, ignores
+    case and gets runs of letters, single digits and runs of other characters one by one; plain words
+    are then cut here and go straight to the model, which takes a quarter of the time. Its special
+    tokens must begin with ``<|``. ``ids`` holds unsigned little-endian 32-bit numbers.
     ``end_id`` closes every document; a null text is that id alone. Only documents longer than
     ``length`` are cut, and only their last piece may be shorter.
     """
@@ -50,7 +54,7 @@ def token_pieces(
     def pieces(texts: pa.Array) -> pa.Array:
         rows = []
         for text in texts:
-            ids = _encode((text.as_py() or "").encode(), tokenizer, plain_words) + end
+            ids = _encode(text.as_py() or "", tokenizer, plain_words) + end
             parts = [ids[at : at + 4 * length] for at in range(0, len(ids), 4 * length)]
             rows.append([
                 {"piece": i, "start": i * length, "length": len(part) // 4, "ids": part} for i, part in enumerate(parts)
@@ -60,23 +64,56 @@ def token_pieces(
     return pieces(text)
 
 
-def _encode(text: bytes, tokenizer: str, plain_words: bool) -> bytes:
+def _encode(text: str, tokenizer: str, plain_words: bool) -> bytes:
     key = hash(tokenizer)
     if key not in _tokenizers:
+        _tokenizers[key] = _Words(tokenizer), _Parts(tokenizer)
+    words, parts = _tokenizers[key]
+    if not plain_words:
+        return words.encode(text.encode().split())
+    if _PLAIN.fullmatch(text) and "<|" not in text:
+        return parts.encode(text)
+    runs = groupby(text.encode().split(), lambda word: _PLAIN.fullmatch(word.decode()) is not None and b"<|" not in word)
+    return b"".join(parts.encode(b" ".join(some).decode()) if plain else words.encode(list(some)) for plain, some in runs)
+
+
+class _Words(dict):
+    """The ids of words that a tokenizer has met."""
+
+    def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
-        _tokenizers[key] = Tokenizer.from_str(tokenizer), {}
-    encoder, known = _tokenizers[key]
-    if plain_words and b"<|" not in text:
-        text = _WORD_END.sub(b" ", text.lower())
-    words = text.split()
-    if new := [w for w in set(words) if w not in known]:
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = list(set(words))
-        for word, found in zip(new, encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-    return b"".join(map(known.__getitem__, words))
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+
+    def encode(self, words: list[bytes]) -> bytes:
+        if new := [w for w in set(words) if w not in self]:
+            if len(self) + len(new) > REMEMBERED_WORDS:
+                self.clear()
+                new = list(set(words))
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+            self.update((word, np.array(found.ids, "<u4").tobytes()) for word, found in zip(new, encoded, strict=True))
+        return b"".join(map(self.__getitem__, words))
+
+
+class _Parts(dict):
+    """The ids of parts of plain words, each found by the tokenizer's model alone."""
+
+    def __init__(self, tokenizer: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.model = Tokenizer.from_str(tokenizer).model
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))})
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        ids = [token.id for token in self.model.tokenize(part if part.isascii() else part.translate(self.letters))]
+        self[part] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, _PARTS.findall(text.lower())))
 
 
 class Capacities:

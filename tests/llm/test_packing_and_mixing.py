@@ -1,6 +1,7 @@
 """Packing and source mixing: every row once, no gaps, and the promised bounds."""
 
 import json
+import os
 import random
 from collections import Counter, defaultdict
 
@@ -60,6 +61,20 @@ def test_pieces_hold_the_tokenizers_ids(spark):
         assert [p.start for p in row.pieces] == list(range(0, len(ids), 1000))
 
 
+def test_plain_words_get_the_tokenizers_ids():
+    # Made-up words: accents written apart, apostrophes, digits, marks of special tokens, odd white space.
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        source = file.read()
+    whole = Tokenizer.from_str(source)
+    parts = ["J\u030c", "H\u0331", "e\u0301", "it's", "DON'T", "'ve", "a1b22", "3.14", "<|endoftext|>", "x<|startoftext|>y", "<|", "É", "ß", "ẞ"]
+    parts += ["Äpfel,", "ÿ", "×", "÷a", "İ", "ñandú!?", "日本語", "\u00a0", "a\u00a0b", "\x1c", "\x7f", "\u212a", "_x_", "$5", "...", "🙂", "\u00ad", "Word"]
+    rng = random.Random(5)
+    for _ in range(3000):
+        text = "".join(rng.choice(parts) + rng.choice(["", "", " ", "\n", "  "]) for _ in range(rng.randrange(12)))
+        ids = np.frombuffer(packing._encode(text, source, True), "<u4").tolist()
+        assert ids == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_lengths_out_of_range_are_refused(spark):
     with pytest.raises(ValueError, match="length"):
         packing.pack(spark.createDataFrame([(1, 65)], "doc_id bigint, length bigint"), 64)
