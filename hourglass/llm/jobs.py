@@ -165,14 +165,16 @@ def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
 def edited_fingerprints(versions: DataFrame) -> DataFrame:
     """Fingerprints of documents and of their edited texts, and how alike these and neighbours are.
 
-    ``versions`` has the columns doc_id, text, edited and next_id, the document to compare with.
+    ``versions`` has the columns doc_id, text, edited and next_id, the document to compare with. Other columns
+    must be the same for all rows of a document. If the table is partitioned by one of them, texts stay where they are.
     """
+    kept = [c for c in versions.columns if c not in ("text", "edited")]
     sides = F.array(*(F.struct(F.lit(name == "edited").alias("is_edited"), F.col(name).alias("text")) for name in ("text", "edited")))
-    texts = versions.select("doc_id", "next_id", F.explode(sides).alias("side")).select("doc_id", "next_id", "side.*")
+    texts = versions.select(*kept, F.explode(sides).alias("side")).select(*kept, "side.*")
     facts = {"n_chars": F.length(F.coalesce("text", F.lit(""))).cast("bigint"), "digest": F.sha2("text", 256)}
-    found = fingerprints.fingerprints(texts.withColumns(facts), ["doc_id", "next_id", "is_edited", *facts])
+    found = fingerprints.fingerprints(texts.withColumns(facts), [*kept, "is_edited", *facts])
     row = F.struct("fingerprint", *facts)
-    pairs = found.groupBy("doc_id", "next_id").agg(
+    pairs = found.groupBy(*kept).agg(
         F.any_value(F.when(~F.col("is_edited"), row), True).alias("original"), F.any_value(F.when(F.col("is_edited"), row), True).alias("edited")
     )
     pairs = saved(pairs, "fingerprints")
