@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 # A duration is text of the form [-]H:MM:SS[.f]: hours, minutes and seconds
 # from 00 to 59, an optional fraction that is dropped.  Hours may exceed 24
-# (MySQL durations reach 838:59:59) and have any number of digits; a duration whose
-# seconds do not fit a BIGINT has no value.
+# (MySQL durations reach 838:59:59). More than nine digits of them, leading zeros
+# apart, are a typing error: such text has no value, so that it cannot push a
+# whole total out of range.
 # The text must end right after the last digit: Java's "$" would also accept a
 # trailing line break, so the pattern ends with "\z" (escaped for SQL text).
-DURATION_PATTERN = r"^-?[0-9]+:[0-5][0-9]:[0-5][0-9]([.][0-9]+)?\\z"
+DURATION_PATTERN = r"^-?0*[0-9]{1,9}:[0-5][0-9]:[0-5][0-9]([.][0-9]+)?\\z"
 
 SECONDS_PER_HOUR = 3600
 
@@ -27,16 +28,17 @@ SECONDS_PER_HOUR = 3600
 
 _DURATION_SQL = (
     "CASE WHEN {c} RLIKE '" + DURATION_PATTERN + "' THEN "
-    "(CASE WHEN startswith({c}, '-') THEN -1 ELSE 1 END) * try_add("
-    "try_multiply(try_cast(trim(LEADING '-' FROM substring_index({c}, ':', 1)) AS BIGINT), 3600L),"
-    " CAST(substring_index(substring_index({c}, ':', 2), ':', -1) AS BIGINT) * 60"
+    "(CASE WHEN startswith({c}, '-') THEN -1 ELSE 1 END) * ("
+    "CAST(trim(LEADING '-' FROM substring_index({c}, ':', 1)) AS BIGINT) * 3600"
+    " + CAST(substring_index(substring_index({c}, ':', 2), ':', -1) AS BIGINT) * 60"
     " + CAST(substring(substring_index({c}, ':', -1), 1, 2) AS BIGINT)) END"
 )
 
-_HOURS_SQL = "CAST(round(CAST({s} AS DECIMAL(20,0)) / CAST(3600 AS DECIMAL(4,0)), 4) AS DECIMAL(18,4))"
+# Totals too long for the published types have no value instead of stopping a report.
+_HOURS_SQL = "try_cast(round(CAST({s} AS DECIMAL(20,0)) / CAST(3600 AS DECIMAL(4,0)), 4) AS DECIMAL(18,4))"
 
 _AMOUNT_SQL = (
-    "CAST(round(CAST({s} AS DECIMAL(20,0)) * CAST({r} AS DECIMAL(10,2))"
+    "try_cast(round(CAST({s} AS DECIMAL(20,0)) * CAST({r} AS DECIMAL(10,2))"
     " / CAST(3600 AS DECIMAL(4,0)), 6) AS DECIMAL(24,6))"
 )
 
@@ -50,7 +52,7 @@ def _col(c: Column | str) -> Column:
 
 
 def is_duration(column: str) -> Column:
-    """True when the text is a duration whose seconds fit a BIGINT, NULL when the text is NULL."""
+    """True when the text is a duration, NULL when the text is NULL."""
     return F.when(F.col(_name(column)).isNotNull(), duration_seconds(column).isNotNull())
 
 

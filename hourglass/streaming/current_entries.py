@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourglass.sources.schemas import TIME_ENTRY_SUBMISSIONS
-from hourglass.streaming.totals import claim_checkpoint, read_entry_stream
+from hourglass.streaming.totals import claim_checkpoint, files_of, read_entry_stream
 
 _VERSION = [name for name in TIME_ENTRY_SUBMISSIONS.names if name != "entry_id"]
 _STORED = T.StructType(
@@ -27,7 +27,8 @@ def update_current_entries(
 
     Submissions may come in any order and however late. The checkpoint belongs to one ``table``.
     """
-    claim_checkpoint(spark, checkpoint, f"current time entries in {table}")
+    source, version = files_of(spark, source)
+    claim_checkpoint(spark, checkpoint, f"current time entries in {table}{version}")
     arriving = read_entry_stream(spark, source, max_files_per_trigger, TIME_ENTRY_SUBMISSIONS)
     current = arriving.groupBy("entry_id").agg(
         F.max_by(F.struct(*_VERSION), "submission_id").alias("version"), F.count("*").alias("submissions")

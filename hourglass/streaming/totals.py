@@ -27,7 +27,7 @@ from hourglass.operators.lookups import roster
 from hourglass.operators.measures import user_measures_from_pairs
 from hourglass.plans.publish import publish_snapshot, read_snapshot, snapshot_path
 from hourglass.sources.schemas import TIMESHEET
-from hourglass.sources.versions import current_version, filesystem
+from hourglass.sources.versions import current_version, filesystem, next_version
 
 
 def read_entry_stream(
@@ -42,18 +42,28 @@ def read_entry_stream(
     return reader.parquet(source)
 
 
+def files_of(spark: SparkSession, source: str) -> tuple[str, str]:
+    """Where to read ``source`` from, and a remark for the checkpoint's purpose.
+
+    A table that is replaced whole, such as an extract, is read in its current version. Its next version
+    has all entries again, so a checkpoint stays with one version.
+    """
+    version = current_version(spark, source)
+    return (version, f" of {version.rpartition('/')[2]}") if version else (source, "")
+
+
 def claim_checkpoint(spark: SparkSession, checkpoint: str, purpose: str) -> None:
     """Note in the checkpoint what it is for; another purpose is refused from then on.
 
-    The state of a checkpoint belongs to one table and period, which Spark itself does not check.
+    The state of a checkpoint belongs to one table and period, which Spark itself does not check. A note
+    counts once it is complete, so that a job that stops while it writes one can start again.
     """
-    fs, note = filesystem(spark, f"{checkpoint}/purpose")
-    if fs.exists(note):
-        known = spark.read.text(f"{checkpoint}/purpose").first()[0]
-        if known != purpose:
-            raise ValueError(f"the checkpoint belongs to {known!r}, not to {purpose!r}")
-    else:
-        spark.createDataFrame([(purpose,)], "purpose string").write.text(f"{checkpoint}/purpose")
+    notes = f"{checkpoint}/purpose"
+    note = current_version(spark, notes)
+    if note is None:
+        spark.createDataFrame([(purpose,)], "purpose string").write.text(next_version(spark, notes))
+    elif (known := spark.read.text(note).first()[0]) != purpose:
+        raise ValueError(f"the checkpoint belongs to {known!r}, not to {purpose!r}")
 
 
 def _run(aggregate: DataFrame, checkpoint: str, sink_root: str, name: str, purpose: str) -> None:
@@ -91,13 +101,14 @@ def update_project_hours(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Consume every entry file not yet seen and publish per-project totals."""
+    source, version = files_of(spark, source)
     entries = read_entry_stream(spark, source, max_files_per_trigger)
     totals = (
         entries.select("project_id", duration_seconds("task_hours").alias("task_seconds"))
         .groupBy("project_id")
         .agg(F.sum("task_seconds").alias("seconds"))
     )
-    _run(totals, checkpoint, sink_root, PROJECT_TOTALS, PROJECT_TOTALS)
+    _run(totals, checkpoint, sink_root, PROJECT_TOTALS, PROJECT_TOTALS + version)
 
 
 def project_hours_view(spark: SparkSession, project_details: DataFrame, sink_root: str) -> DataFrame:
@@ -130,6 +141,7 @@ def update_employee_utilization(
     always uses the projects' current flags, as the batch report does.
     """
     start, end = parse_period(start, end)
+    source, version = files_of(spark, source)
     approved = flag_is("status", 1)
     entries = (
         read_entry_stream(spark, source, max_files_per_trigger)
@@ -148,7 +160,7 @@ def update_employee_utilization(
         F.min("task_date").alias("first_date"),
         F.max("task_date").alias("last_date"),
     )
-    _run(totals, checkpoint, sink_root, USER_TOTALS, f"{USER_TOTALS} from {start} to {end}")
+    _run(totals, checkpoint, sink_root, USER_TOTALS, f"{USER_TOTALS} from {start} to {end}{version}")
 
 
 def employee_utilization_view(

@@ -42,6 +42,10 @@ DURATIONS = [
     ("01:00:00.", None),
     ("--01:00:00", None),
     ("99999999999999999999999:00:00", None),
+    ("999999999999999:00:00", None),
+    ("1000000000:00:00", None),
+    ("999999999:00:00", 3599999996400),
+    ("0000000000000000000000001:00:00", 3600),
     (None, None),
 ]
 
@@ -125,13 +129,18 @@ def _python_seconds(text):
     if not m:
         return None
     value = int(m.group(2)) * 3600 + int(m.group(3)) * 60 + int(m.group(4))
-    return None if value >= 2**63 else -value if m.group(1) else value
+    return None if int(m.group(2)) >= 10**9 else -value if m.group(1) else value
 
 
-def test_hours_have_any_number_of_digits(spark):
-    texts = ["0000000000000000008:00:00", "-0000000000000000000000:30:00", "2562047788015215:30:07", "2562047788015215:30:08", "9" * 30 + ":00:00"]
+def test_hours_have_nine_digits_and_any_number_of_leading_zeros(spark):
+    texts = ["0000000000000000008:00:00", "-0000000000000000000000:30:00", "-999999999:59:59", "1000000000:00:00", "9" * 30 + ":00:00"]
     df = spark.createDataFrame([(t,) for t in texts], "t string").select(duration_seconds("t"), is_duration("t"))
-    assert [tuple(r) for r in df.collect()] == [(28800, True), (-1800, True), (2**63 - 1, True), (None, False), (None, False)]
+    assert [tuple(r) for r in df.collect()] == [(28800, True), (-1800, True), (-3599999999999, True), (None, False), (None, False)]
+
+
+def test_totals_out_of_range_have_no_value(spark):
+    row = spark.createDataFrame([(2**63 - 1, Decimal("99999999.99"))], "s bigint, r decimal(10,2)")
+    assert tuple(row.select(hours_from_seconds("s"), amount_from_seconds("s", "r")).first()) == (None, None)
 
 
 @settings(max_examples=25, deadline=None)

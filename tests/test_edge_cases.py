@@ -140,3 +140,14 @@ def test_managers_and_audits(spark):
         measures.billing_fanout_audit(t.timesheet, t.project_details, t.project_user_mapping, t.user_details)
     )
     assert fanout == Counter({(10, 2, 31800, 63600): 1, (50, 0, 7200, 0): 1})
+
+
+def test_mistyped_durations_stop_no_report(spark):
+    # Made-up slips of the keyboard that would push a total out of range.
+    slips = [(1, 10, dt.date(2024, 1, 3), text, text, 1) for text in ("999999999999999:00:00", "2000000000000000:00:00", "2000000000000000:00:00")]
+    tables = golden.make_tables(spark, entries=golden.ENTRIES + slips)
+    assert sorted(map(tuple, reports.project_billing(tables).collect()), key=str) == sorted(golden.PROJECT_BILLING, key=str)
+    assert [r.utilizedHours for r in reports.project_summary(tables).collect()] == [row[-1] for row in golden.PROJECT_SUMMARY]
+    utilization = reports.employee_utilization(tables, "2024-01-01", "2024-01-31").collect()
+    assert sorted(map(tuple, utilization), key=str) == sorted(golden.EMPLOYEE_UTILIZATION_JANUARY, key=str)
+    assert entries.unparseable_durations(tables.timesheet).count() == 3

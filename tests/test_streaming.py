@@ -6,8 +6,10 @@ from collections import Counter
 
 import pytest
 
+from hourglass import jobs
 from hourglass.operators.measures import project_hours
 from hourglass.plans import reports
+from hourglass.plans.publish import publish_snapshot
 from hourglass.sources.schemas import TIMESHEET
 from hourglass.sources.tables import load_tables, read_table
 from hourglass.streaming import totals
@@ -118,3 +120,37 @@ def test_stream_failing_mid_way_resumes_without_recount(spark, data_dir, scratch
     got = Counter(tuple(r) for r in totals.project_hours_view(spark, tables.project_details, sink).collect())
     want = Counter(tuple(r) for r in project_hours(tables.project_details, tables.timesheet).collect())
     assert got == want
+
+
+def test_streams_read_the_current_version_of_an_extract(spark, data_dir, scratch):
+    tables = load_tables(spark, f"{data_dir}/sf0.001")
+    for name, df in tables.as_dict().items():
+        for _ in range(2):
+            publish_snapshot(df, scratch, f"{name}.parquet")
+    got = Counter(map(tuple, jobs.project_hours_stream(spark, scratch).collect()))
+    assert got == Counter(map(tuple, project_hours(tables.project_details, tables.timesheet).collect()))
+    view = jobs.employee_utilization_stream(spark, scratch)
+    want = reports.utilization_rows(tables, jobs.START, jobs.END, keep_user_id=True)
+    assert Counter(map(tuple, view.collect())) == Counter(map(tuple, want.collect()))
+
+    # The next version repeats every entry: the checkpoint refuses it.
+    source, checkpoint, sink = f"{scratch}/timesheet.parquet", f"{scratch}/ckpt", f"{scratch}/tables"
+    totals.update_project_hours(spark, source, checkpoint, sink)
+    totals.update_project_hours(spark, source, checkpoint, sink)
+    publish_snapshot(tables.timesheet, scratch, "timesheet.parquet")
+    with pytest.raises(ValueError, match="belongs to"):
+        totals.update_project_hours(spark, source, checkpoint, sink)
+
+
+def test_stream_stopped_while_it_notes_its_purpose_starts_again(spark, data_dir, scratch):
+    tables = load_tables(spark, f"{data_dir}/sf0.001")
+    landing, checkpoint, sink = (os.path.join(scratch, x) for x in ("landing", "ckpt", "tables"))
+    os.makedirs(landing)
+    land(tables.timesheet, scratch, landing, 0)
+    unfinished = os.path.join(checkpoint, "purpose", "version-0000000001-stopped")
+    os.makedirs(unfinished)
+    open(os.path.join(unfinished, "part-00000.txt"), "w").close()
+    for _ in range(2):
+        totals.update_project_hours(spark, landing, checkpoint, sink)
+    got = Counter(map(tuple, totals.project_hours_view(spark, tables.project_details, sink).collect()))
+    assert got == Counter(map(tuple, project_hours(tables.project_details, tables.timesheet).collect()))
