@@ -64,3 +64,15 @@ def month_end(first_day: dt.date) -> dt.date:
     """Last day of the month that starts on ``first_day``."""
     nxt = dt.date(first_day.year + first_day.month // 12, first_day.month % 12 + 1, 1)
     return nxt - dt.timedelta(days=1)
+
+
+def calendar_ranges(first: dt.date | str, last: dt.date | str) -> list[tuple[dt.date, dt.date]]:
+    """Every calendar month, quarter, half-year and year within a range of months, as its first and last month."""
+    first, last = parse_months(first, last)
+    found = []
+    for length in (1, 3, 6, 12):
+        for start in (dt.date(year, month, 1) for year in range(first.year, last.year + 1) for month in range(1, 13, length)):
+            end = start.replace(month=start.month + length - 1)
+            if first <= start and end <= last:
+                found.append((start, end))
+    return found

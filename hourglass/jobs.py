@@ -10,13 +10,17 @@ a fresh folder inside the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourglass.functions.columns import name_order_key
-from hourglass.functions.periods import DEFAULT_MONTHS, DEFAULT_PERIOD, parse_period
-from hourglass.operators import entries, lookups, measures, submissions
+from hourglass.functions.periods import DEFAULT_MONTHS, DEFAULT_PERIOD, calendar_ranges, month_end, parse_months, parse_period
+from hourglass.operators import entries, lookups, measures, patterns, similar_names, submissions, workload
 from hourglass.plans import publish, reports
 from hourglass.session import work_folder
+from hourglass.sources.scratch import saved
 from hourglass.sources.tables import load_tables, read_table, table_path
 from hourglass.streaming import current_entries, totals
 
@@ -264,9 +268,69 @@ def utilization_restatement(spark: SparkSession, tables_root: str) -> DataFrame:
     )
 
 
+def budget_crossing_day(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The day on which each project's logged hours went past its planned hours."""
+    t = load_tables(spark, tables_root)
+    return workload.budget_crossing_day(t.project_details, t.timesheet)
+
+
+def manager_peak_load(spark: SparkSession, tables_root: str) -> DataFrame:
+    """The most projects that each manager has running at the same time, and when."""
+    t = load_tables(spark, tables_root)
+    return workload.manager_peak_load(t.project_details, t.project_user_mapping, t.user_details)
+
+
+def utilization_subtotals(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Hours by category, employee and month, 2021-01 to 2024-12, with every subtotal."""
+    t = load_tables(spark, tables_root)
+    first, last = parse_months(FIRST_MONTH, LAST_MONTH)
+    return workload.utilization_subtotals(t.timesheet, t.user_details, t.project_details, first, month_end(last))
+
+
+def team_size_any_range(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Employees per project in every month, quarter, half-year and year from 2021-01 to 2024-12.
+
+    The summary table is written first and answers all ranges.
+    """
+    t = load_tables(spark, tables_root)
+    summary = saved(workload.team_months(t.timesheet, t.project_details, t.user_details), "team-months")
+    return workload.team_size(summary, calendar_ranges(FIRST_MONTH, LAST_MONTH))
+
+
+def duration_quantiles(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Usual and unusually long time entries of each project, by month and year."""
+    t = load_tables(spark, tables_root)
+    return patterns.duration_quantiles(t.timesheet, t.project_details)
+
+
+def projects_worked_together(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Sets of projects that employees worked on in the same week at least 100 times."""
+    t = load_tables(spark, tables_root)
+    return patterns.projects_worked_together(t.timesheet, t.project_details, t.user_details, 100)
+
+
+def similar_project_names(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Groups of projects that may be one project entered more than once."""
+    return similar_names.similar_project_names(load_tables(spark, tables_root).project_details)
+
+
+def time_entry_history(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Every version of each submitted time entry, how long it was valid and what it changed."""
+    return submissions.entry_history(read_table(spark, tables_root, "time_entry_submissions"))
+
+
 # Publication
 
 
+def snapshot_changes(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Publish the project summary as of the end of 2023, then of today, and compare the two versions."""
+    tables, root = load_tables(spark, tables_root), work_folder(spark, "snapshots")
+    until = entries.project_seconds(tables.timesheet.where(F.col("task_date") <= F.lit(dt.date(2023, 12, 31))))
+    before = publish.publish_snapshot(reports.project_summary(tables, project_totals=until), root, "project_summary")
+    publish.publish_snapshot(reports.project_summary(tables), root, "project_summary")
+    return publish.changed_rows(spark.read.parquet(before), publish.read_snapshot(spark, root, "project_summary"))
+
+
 def report_export_csv(spark: SparkSession, tables_root: str) -> DataFrame:
     """Export the blank-filled project summary as CSV and read the text back."""
     report = reports.blank_filled_project_summary(load_tables(spark, tables_root))

@@ -65,6 +65,29 @@ def late_entries(submissions: DataFrame, publications: DataFrame) -> DataFrame:
     )
 
 
+def entry_history(submissions: DataFrame) -> DataFrame:
+    """Every version of each entry: its number, how long it was valid and the columns that it changed.
+
+    Submissions that repeat the version before them are left out. Versions follow each other by
+    ``submission_id``, whenever they were submitted.
+    """
+    order = Window.partitionBy("entry_id").orderBy("submission_id")
+    version = F.struct(*ENTRY_COLUMNS)
+    marked = submissions.withColumn("_before", F.lag(version).over(order))
+    differs = [F.when(~F.col(c).eqNullSafe(F.col("_before")[c]), c) for c in ENTRY_COLUMNS]
+    changed = F.when(F.col("_before").isNull(), F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
+    kept = marked.withColumn("changed", changed).where(F.col("_before").isNull() | (F.size("changed") > 0))
+    return kept.select(
+        "entry_id",
+        F.row_number().over(order).cast("bigint").alias("version"),
+        "submission_id",
+        F.col("submitted_at").alias("valid_from"),
+        F.lead("submitted_at").over(order).alias("valid_to"),
+        *ENTRY_COLUMNS,
+        "changed",
+    )
+
+
 def utilization_restatement(
     submissions: DataFrame, publications: DataFrame, user_details: DataFrame, project_details: DataFrame
 ) -> DataFrame:

@@ -56,6 +56,12 @@ CASES = [
     (jobs.double_submissions, OPS, "double_submissions"),
     (jobs.late_entries, OPS, "late_entries"),
     (jobs.utilization_restatement, OPS, "utilization_restatement"),
+    (jobs.budget_crossing_day, OPS, "budget_crossing_day"),
+    (jobs.manager_peak_load, OPS, "manager_peak_load"),
+    (jobs.utilization_subtotals, OPS, "utilization_subtotals"),
+    (jobs.team_size_any_range, OPS, "team_size_any_range"),
+    (jobs.time_entry_history, OPS, "time_entry_history"),
+    (jobs.projects_worked_together, OPS, "projects_worked_together"),
     (jobs.current_time_entries, "hourglass.streaming", "current_time_entries"),
     (jobs.project_hours_stream, OPS, "project_hours"),
     (jobs.employee_utilization_stream, "hourglass.streaming", "employee_utilization_by_user"),
@@ -74,11 +80,15 @@ def duck(tables_dir):
 def test_job_matches_expected_sql(spark, data_dir, table_set, job, package, sql_name):
     tables_dir = f"{data_dir}/{table_set}"
     sql = resources.files(package).joinpath(f"{sql_name}.sql").read_text(encoding="utf-8")
-    expected = Counter(tuple(r) for r in duck(tables_dir).execute(sql).fetchall())
-    got = Counter(tuple(r) for r in job(spark, tables_dir).collect())
+    expected = Counter(map(hashable, duck(tables_dir).execute(sql).fetchall()))
+    got = Counter(map(hashable, job(spark, tables_dir).collect()))
     assert got == expected
 
 
+def hashable(row):
+    return tuple(tuple(value) if isinstance(value, list) else value for value in row)
+
+
 def test_projects_by_name_ignores_case_and_accents(spark):
     from hourglass.operators.lookups import projects_by_name
 
