@@ -27,6 +27,12 @@ def _versions(spark: SparkSession, path: str, marker: str) -> list[str]:
     return sorted(str((p.getParent() if marker else p).getName()) for p in found)
 
 
+def complete_versions(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders of all complete versions of the tables whose paths match ``pattern``, oldest first."""
+    fs, markers = filesystem(spark, f"{pattern}/version-*/_SUCCESS")
+    return sorted(str(status.getPath().getParent()) for status in fs.globStatus(markers) or [])
+
+
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The folder of the latest complete version, or None."""
     complete = _versions(spark, path, "/_SUCCESS")

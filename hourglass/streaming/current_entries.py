@@ -1,23 +1,19 @@
 """A table of time entries kept current while submissions and corrections arrive as a stream.
 
-The state of the stream holds the valid version of each entry. A batch appends only the entries it
-touched, marked with its number; the latest row of an entry replaces those before it when the table
-is read. A batch that runs again after a failure appends equal rows, which changes nothing.
+The state of the stream holds the valid version of each entry. A batch writes only the entries it
+touched; see ``hourglass.streaming.latest_rows``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hourglass.sources.schemas import TIME_ENTRY_SUBMISSIONS
-from hourglass.streaming.totals import claim_checkpoint, files_of, read_entry_stream
+from hourglass.streaming import latest_rows
+from hourglass.streaming.totals import files_of, read_entry_stream, run_into_table
 
 _VERSION = [name for name in TIME_ENTRY_SUBMISSIONS.names if name != "entry_id"]
-_STORED = T.StructType(
-    [*(T.StructField(f.name, f.dataType) for f in TIME_ENTRY_SUBMISSIONS), T.StructField("submissions", T.LongType())]
-).add("batch", "long")
 
 
 def update_current_entries(
@@ -28,31 +24,17 @@ def update_current_entries(
     Submissions may come in any order and however late. The checkpoint belongs to one ``table``.
     """
     source, version = files_of(spark, source)
-    claim_checkpoint(spark, checkpoint, f"current time entries in {table}{version}")
     arriving = read_entry_stream(spark, source, max_files_per_trigger, TIME_ENTRY_SUBMISSIONS)
     current = arriving.groupBy("entry_id").agg(
         F.max_by(F.struct(*_VERSION), "submission_id").alias("version"), F.count("*").alias("submissions")
     )
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("entry_id", "version.*", "submissions", F.lit(batch_id).cast("bigint").alias("batch"))
-        rows.select(*_STORED.names).write.mode("append").parquet(table)
-
-    query = (
-        current.writeStream.outputMode("update")
-        .foreachBatch(append)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    rows = current.select("entry_id", "version.*", "submissions")
+    run_into_table(rows, ["entry_id"], checkpoint, table, f"current time entries in {table}{version}")
 
 
 def read_current_entries(spark: SparkSession, table: str) -> DataFrame:
     """One row per entry: its valid version as stored, and how often it was submitted.
 
-    An error if the table is missing, which it is until the stream has taken in its first files.
+    An error if the table is missing; it exists from the stream's first start on.
     """
-    rows = spark.read.schema(_STORED).parquet(table)
-    latest = rows.groupBy("entry_id").agg(F.max_by(F.struct(*_VERSION, "submissions"), "batch").alias("latest"))
-    return latest.select("entry_id", "latest.*")
+    return latest_rows.read(spark, table, ["entry_id"])

@@ -2,10 +2,9 @@
 
 Time entries land as Parquet files in a folder.  A Structured Streaming query
 reads them with the declared schema and keeps per-key aggregates in its state
-store; each micro-batch publishes the complete aggregate table as a snapshot
-(replaced whole, so a rerun of the same batch after a failure writes the same
-table again).  The checkpoint records which files have been consumed, so a job
-that stops at any point resumes without losing or recounting an entry.
+store; each micro-batch writes the totals of the keys it changed (see
+``hourglass.streaming.latest_rows``).  The checkpoint records which files have been
+consumed, so a job that stops at any point resumes without losing or recounting an entry.
 
 No watermark is used: the aggregates are keyed by project or employee (and
 project), not by event time, so back-dated entries count however late they
@@ -25,9 +24,10 @@ from hourglass.functions.columns import duration_seconds, flag_is, hours_from_se
 from hourglass.functions.periods import parse_period
 from hourglass.operators.lookups import roster
 from hourglass.operators.measures import user_measures_from_pairs
-from hourglass.plans.publish import publish_snapshot, read_snapshot, snapshot_path
+from hourglass.plans.publish import snapshot_path
 from hourglass.sources.schemas import TIMESHEET
 from hourglass.sources.versions import current_version, filesystem, next_version
+from hourglass.streaming import latest_rows
 
 
 def read_entry_stream(
@@ -66,22 +66,22 @@ def claim_checkpoint(spark: SparkSession, checkpoint: str, purpose: str) -> None
         raise ValueError(f"the checkpoint belongs to {known!r}, not to {purpose!r}")
 
 
-def _run(aggregate: DataFrame, checkpoint: str, sink_root: str, name: str, purpose: str) -> None:
-    spark = aggregate.sparkSession
+def run_into_table(changes: DataFrame, keys: list[str], checkpoint: str, table: str, purpose: str) -> None:
+    """Consume all that has arrived, and keep in ``table`` the latest row of each of the ``keys``."""
+    spark = changes.sparkSession
     fs, progress = filesystem(spark, f"{checkpoint}/commits")
-    if current_version(spark, snapshot_path(sink_root, name)) is None:
+    if not latest_rows.exists(spark, table):
         if fs.exists(progress):
-            raise FileNotFoundError(f"{name} is missing under {sink_root}, though the checkpoint has published it")
-        # An empty table to begin with: whatever reads it can tell "nothing yet" from "missing".
-        publish_snapshot(spark.createDataFrame([], aggregate.schema), sink_root, name)
+            raise FileNotFoundError(f"{table} is missing, though the checkpoint has written to it")
+        latest_rows.start(changes, table)
     claim_checkpoint(spark, checkpoint, purpose)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_snapshot(batch, sink_root, name)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        latest_rows.write_changes(batch, table, keys, batch_id)
 
     query = (
-        aggregate.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        changes.writeStream.outputMode("update")
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -108,7 +108,7 @@ def update_project_hours(
         .groupBy("project_id")
         .agg(F.sum("task_seconds").alias("seconds"))
     )
-    _run(totals, checkpoint, sink_root, PROJECT_TOTALS, PROJECT_TOTALS + version)
+    run_into_table(totals, ["project_id"], checkpoint, snapshot_path(sink_root, PROJECT_TOTALS), PROJECT_TOTALS + version)
 
 
 def project_hours_view(spark: SparkSession, project_details: DataFrame, sink_root: str) -> DataFrame:
@@ -116,7 +116,7 @@ def project_hours_view(spark: SparkSession, project_details: DataFrame, sink_roo
 
     An error if the stream's table is missing; it exists from the stream's first start on.
     """
-    totals = read_snapshot(spark, sink_root, PROJECT_TOTALS).select("project_id", "seconds")
+    totals = latest_rows.read(spark, snapshot_path(sink_root, PROJECT_TOTALS), ["project_id"])
     return (
         project_details.select("project_id", "project_name")
         .join(totals, "project_id", "left")
@@ -160,14 +160,15 @@ def update_employee_utilization(
         F.min("task_date").alias("first_date"),
         F.max("task_date").alias("last_date"),
     )
-    _run(totals, checkpoint, sink_root, USER_TOTALS, f"{USER_TOTALS} from {start} to {end}{version}")
+    purpose = f"{USER_TOTALS} from {start} to {end}{version}"
+    run_into_table(totals, ["user_id", "project_id"], checkpoint, snapshot_path(sink_root, USER_TOTALS), purpose)
 
 
 def employee_utilization_view(
     spark: SparkSession, user_details: DataFrame, project_details: DataFrame, sink_root: str
 ) -> DataFrame:
     """Every active employee with the utilization the stream has published so far."""
-    pairs = read_snapshot(spark, sink_root, USER_TOTALS)
+    pairs = latest_rows.read(spark, snapshot_path(sink_root, USER_TOTALS), ["user_id", "project_id"])
     measures = user_measures_from_pairs(pairs, project_details, ["user_id"])
     return roster(user_details).join(measures, "user_id", "left").select(
         "user_id",

@@ -5,6 +5,7 @@ import pytest
 from hourglass.__main__ import main
 from hourglass.plans.publish import read_snapshot
 from hourglass.sources.versions import current_version
+from hourglass.streaming import latest_rows
 
 
 @pytest.mark.parametrize(
@@ -44,8 +45,8 @@ def test_stream_command_publishes_totals(spark, data_dir, scratch):
     assert main(hours) == 0
     # A rerun with no new files changes nothing.
     assert main(hours) == 0
-    assert read_snapshot(spark, f"{scratch}/live", "project_hours_totals").count() > 0
+    assert latest_rows.read(spark, f"{scratch}/live/project_hours_totals", ["project_id"]).count() > 0
     util = ["stream", "--source", landing, "--checkpoint", f"{scratch}/ckpt2", "--sink", f"{scratch}/live",
             "--totals", "employee_utilization", "--start", "2022-01-01", "--end", "2022-12-31"]
     assert main(util) == 0
-    assert read_snapshot(spark, f"{scratch}/live", "employee_utilization_totals").count() > 0
+    assert latest_rows.read(spark, f"{scratch}/live/employee_utilization_totals", ["user_id", "project_id"]).count() > 0

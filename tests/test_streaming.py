@@ -12,7 +12,7 @@ from hourglass.plans import reports
 from hourglass.plans.publish import publish_snapshot
 from hourglass.sources.schemas import TIMESHEET
 from hourglass.sources.tables import load_tables, read_table
-from hourglass.streaming import totals
+from hourglass.streaming import latest_rows, totals
 
 
 def land(df, scratch, landing, i):
@@ -112,7 +112,7 @@ def test_stream_failing_mid_way_resumes_without_recount(spark, data_dir, scratch
 
     land(parts[1], scratch, landing, 1)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(totals, "publish_snapshot", stopped)
+        patch.setattr(latest_rows, "publish_snapshot", stopped)
         totals.update_project_hours(spark, landing, checkpoint, sink)
 
     land(parts[2], scratch, landing, 2)
@@ -154,3 +154,20 @@ def test_stream_stopped_while_it_notes_its_purpose_starts_again(spark, data_dir,
         totals.update_project_hours(spark, landing, checkpoint, sink)
     got = Counter(map(tuple, totals.project_hours_view(spark, tables.project_details, sink).collect()))
     assert got == Counter(map(tuple, project_hours(tables.project_details, tables.timesheet).collect()))
+
+
+def test_batches_write_only_changed_keys_and_the_table_stays_short_to_read(spark, scratch, monkeypatch):
+    monkeypatch.setattr(latest_rows, "BATCHES_PER_WHOLE", 3)
+    landing, checkpoint, sink = (os.path.join(scratch, x) for x in ("landing", "ckpt", "tables"))
+    os.makedirs(landing)
+    projects = spark.range(40).selectExpr("id as project_id", "string(id) as project_name")
+    land(spark.createDataFrame([(1, i, None, "1:00:00", None, 1) for i in range(40)], TIMESHEET), scratch, landing, 0)
+    for i in range(1, 8):
+        totals.update_project_hours(spark, landing, checkpoint, sink)
+        land(spark.createDataFrame([(1, i, None, "2:00:00", None, 1)], TIMESHEET), scratch, landing, i)
+    totals.update_project_hours(spark, landing, checkpoint, sink)
+    table = f"{sink}/{totals.PROJECT_TOTALS}"
+    assert spark.read.parquet(f"{table}/changes-*/version-*").where("batch > 1").count() == 7
+    assert sorted(n for n in os.listdir(table) if n.startswith("whole")) == ["whole-0000000000", "whole-0000000003", "whole-0000000006"]
+    got = {r.project_id: r.seconds for r in totals.project_hours_view(spark, projects, sink).collect()}
+    assert got == {i: 3600 * (3 if 0 < i < 8 else 1) for i in range(40)}

@@ -6,6 +6,7 @@ import pytest
 
 from hourglass.operators.measures import timesheet_gaps
 from hourglass.sources.schemas import TIME_ENTRY_SUBMISSIONS
+from hourglass.streaming import latest_rows
 from hourglass.streaming.current_entries import read_current_entries, update_current_entries
 
 DAY = dt.date(2023, 1, 2)
@@ -31,9 +32,9 @@ def test_current_entries_keep_the_valid_version_over_restarts(spark, scratch):
     land(spark, landing, (3, 1, "03:00:00"), (7, 2, None))
     assert current() == {1: (5, "05:00:00", 2), 2: (7, None, 2)}
     assert current() == {1: (5, "05:00:00", 2), 2: (7, None, 2)}
-    # A batch that runs again appends equal rows.
-    again = spark.read.parquet(table).where("batch = 1").collect()
-    spark.createDataFrame(again, spark.read.parquet(table).schema).write.mode("append").parquet(table)
+    # A batch that runs again writes equal rows.
+    again = spark.read.parquet(f"{table}/changes-0000000002/version-*").drop("batch")
+    latest_rows.write_changes(again, table, ["entry_id"], 1)
     assert current() == {1: (5, "05:00:00", 2), 2: (7, None, 2)}
 
 
