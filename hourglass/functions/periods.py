@@ -66,6 +66,17 @@ def month_end(first_day: dt.date) -> dt.date:
     return nxt - dt.timedelta(days=1)
 
 
+def add_months(first_day: dt.date, months: int) -> dt.date:
+    """The first day of the month so many months later, or earlier if negative."""
+    year, month = divmod(first_day.year * 12 + first_day.month - 1 + months, 12)
+    return dt.date(year, month + 1, 1)
+
+
+def weekdays(first_day: dt.date) -> int:
+    """Days from Monday to Friday in the month that starts on ``first_day``."""
+    return sum(first_day.replace(day=day).weekday() < 5 for day in range(1, month_end(first_day).day + 1))
+
+
 def calendar_ranges(first: dt.date | str, last: dt.date | str) -> list[tuple[dt.date, dt.date]]:
     """Every calendar month, quarter, half-year and year within a range of months, as its first and last month."""
     first, last = parse_months(first, last)

@@ -303,6 +303,12 @@ def duration_quantiles(spark: SparkSession, tables_root: str) -> DataFrame:
     return patterns.duration_quantiles(t.timesheet, t.project_details)
 
 
+def project_hours_forecast(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Hours expected on each project from July to December 2024."""
+    t = load_tables(spark, tables_root)
+    return patterns.project_hours_forecast(t.timesheet, t.project_details, dt.date(2024, 7, 1), 6)
+
+
 def projects_worked_together(spark: SparkSession, tables_root: str) -> DataFrame:
     """Sets of projects that employees worked on in the same week at least 100 times."""
     t = load_tables(spark, tables_root)
@@ -319,6 +325,18 @@ def time_entry_history(spark: SparkSession, tables_root: str) -> DataFrame:
     return submissions.entry_history(read_table(spark, tables_root, "time_entry_submissions"))
 
 
+def incremental_billing(spark: SparkSession, tables_root: str) -> DataFrame:
+    """What each published billing report adds to the one before: hours to invoice and corrections."""
+    t = load_tables(spark, tables_root)
+    return submissions.incremental_billing(
+        read_table(spark, tables_root, "time_entry_submissions"),
+        read_table(spark, tables_root, "report_publications"),
+        t.project_details,
+        t.user_details,
+        t.project_user_mapping,
+    )
+
+
 # Publication
 
 

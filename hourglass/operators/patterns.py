@@ -1,12 +1,15 @@
-"""Patterns in many time entries: usual durations, and projects that share people."""
+"""Patterns in many time entries: usual durations, projects that share people, and what they foretell."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.functions.columns import duration_seconds, month_start
+from hourglass.functions.columns import duration_seconds, in_period, month_start
+from hourglass.functions.periods import add_months, weekdays
 from hourglass.sources.scratch import saved
 
 #: Size of a quantile sketch: percentiles are off by far less than one percent of the entries.
@@ -59,3 +62,25 @@ def projects_worked_together(timesheet: DataFrame, project_details: DataFrame, u
         model = FPGrowth(itemsCol="items", minSupport=max(0.0, least - 0.5) / many).fit(weeks)
         found = model.freqItemsets.where(F.size("items") > 1).select(F.array_sort("items").alias("projects"), F.col("freq").alias("employee_weeks"))
     return found
+
+
+def project_hours_forecast(timesheet: DataFrame, project_details: DataFrame, first: dt.date, months: int) -> DataFrame:
+    """The hours expected to be logged to each project in each of ``months`` months from ``first`` on.
+
+    A project is forecast if it has an entry in the year before. It goes on at the median of its monthly
+    hours per weekday since its first entry in that year, so that single busy or quiet months do not count
+    for much; one without any entry in the last two months is taken to be over. Later entries are never read.
+    """
+    year = [add_months(first, -n) for n in range(12, 0, -1)]
+    ahead = [add_months(first, n) for n in range(months)]
+    recent = timesheet.where(in_period("task_date", year[0], first - dt.timedelta(days=1)) & F.col("project_id").isNotNull())
+    logged = recent.groupBy("project_id", month_start("task_date").alias("month")).agg(F.sum(duration_seconds("task_hours")).alias("seconds"))
+    began = logged.groupBy("project_id").agg(F.min("month").alias("began"), F.max("month").alias("latest"))
+    past = F.explode(F.array(*(F.struct(F.lit(m).alias("month"), F.lit(weekdays(m)).alias("weekdays")) for m in year)))
+    every = began.select("*", past.alias("p")).where("p.month >= began").select("project_id", "latest", "p.*")
+    hours = F.coalesce(F.col("seconds"), F.lit(0)) / 3600 / F.col("weekdays")
+    rates = every.join(logged, ["project_id", "month"], "left").groupBy("project_id", "latest").agg(F.median(hours).alias("rate"))
+    expected = F.when(F.col("latest") >= F.lit(year[-2]), F.col("rate")).otherwise(0.0)
+    coming = F.explode(F.array(*(F.struct(F.lit(m).alias("month"), F.lit(weekdays(m)).alias("weekdays")) for m in ahead)))
+    known = rates.join(project_details.select("project_id"), "project_id").select("project_id", expected.alias("rate"), coming.alias("c"))
+    return known.select("project_id", "c.month", (F.col("rate") * F.col("c.weekdays")).alias("forecast_hours"))

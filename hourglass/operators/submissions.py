@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from hourglass.functions.columns import (
     BILLABLE,
     NON_BILLABLE_UTILIZATION,
+    amount_from_seconds,
     duration_seconds,
     flag_is,
     hours_from_seconds,
     utilization_category,
 )
+from hourglass.operators.lookups import employee_project_rates
 
 UTILIZATION_REPORT = "employee_utilization"
+BILLING_REPORT = "project_billing"
 ENTRY_COLUMNS = ["user_id", "project_id", "task_date", "task_hours", "calc_allocated_hours", "status"]
 
 
@@ -156,3 +159,55 @@ def utilization_restatement(
         ),
         *(f"{side}_{m}" for m in measures[2:] for side in used),
     )
+
+
+def incremental_billing(
+    submissions: DataFrame, publications: DataFrame, project_details: DataFrame, user_details: DataFrame, project_user_mapping: DataFrame
+) -> DataFrame:
+    """What each published billing report adds to the one before, per billable project and known employee.
+
+    A report bills the versions submitted until it was published. So each submission adds its own seconds to the
+    first report after it and takes away those of the version it replaces; the sums per report, project and
+    employee are the differences sought. ``amount`` is at the employee's lowest rate on the project, NULL without one.
+    """
+    versions = _with_first_report(submissions.withColumn("seconds", F.coalesce(duration_seconds("task_hours"), F.lit(0))), publications)
+    # Of an entry's versions between two reports the last counts, unless an earlier report had a later one.
+    newest = F.row_number().over(Window.partitionBy("entry_id", "report").orderBy(F.desc("submission_id")))
+    order = Window.partitionBy("entry_id").orderBy("report")
+    last = versions.withColumn("_nth", newest).where("_nth = 1")
+    highest = F.max("submission_id").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    last = last.withColumn("_highest", highest).where("_highest is null or submission_id > _highest")
+    billed = F.struct("project_id", "user_id", "seconds")
+    last = last.select(F.col("report.publication_id").alias("publication_id"), billed.alias("now"), F.lag(billed).over(order).alias("before"))
+    sides = F.array(
+        F.col("now"), F.struct(F.col("before.project_id"), F.col("before.user_id"), (-F.col("before.seconds")).alias("seconds"))
+    )
+    changes = last.select("publication_id", F.explode(sides).alias("change")).select("publication_id", "change.*")
+    sums = changes.groupBy("publication_id", "project_id", "user_id").agg(F.sum("seconds").alias("seconds")).where("seconds <> 0")
+    billable = project_details.where(flag_is("billable", 1)).select("project_id")
+    known = sums.join(billable, "project_id").join(user_details.select("user_id"), "user_id")
+    rates = employee_project_rates(project_user_mapping).select("project_id", "user_id", "hourly_rate")
+    return known.join(rates, ["project_id", "user_id"], "left").select(
+        "publication_id",
+        "project_id",
+        "user_id",
+        "seconds",
+        hours_from_seconds("seconds").alias("hours"),
+        amount_from_seconds("seconds", "hourly_rate").alias("amount"),
+    )
+
+
+def _with_first_report(submissions: DataFrame, publications: DataFrame) -> DataFrame:
+    """Submissions with the first billing ``report`` (published_at, publication_id) at or after them; others are left out.
+
+    Each report answers for the days since the one before, so that submissions find it by an equality of days.
+    """
+    place = F.struct("published_at", "publication_id")
+    reports = publications.where(F.col("report") == BILLING_REPORT).select("published_at", place.alias("report"))
+    reports = reports.withColumn("since", F.lag("published_at").over(Window.orderBy("report")))
+    first_day = F.lit(reports.agg(F.to_date(F.min("published_at"))).first()[0]).cast("date")
+    last_day = F.to_date("published_at")
+    days = reports.withColumn("day", F.explode(F.sequence(F.coalesce(F.to_date("since"), last_day), last_day)))
+    dated = submissions.withColumn("day", F.greatest(F.to_date("submitted_at"), first_day))
+    inside = (F.col("submitted_at") <= F.col("published_at")) & (F.col("since").isNull() | (F.col("submitted_at") > F.col("since")))
+    return dated.join(days, "day").where(inside).drop("day", "since", "published_at")

@@ -61,6 +61,7 @@ CASES = [
     (jobs.utilization_subtotals, OPS, "utilization_subtotals"),
     (jobs.team_size_any_range, OPS, "team_size_any_range"),
     (jobs.time_entry_history, OPS, "time_entry_history"),
+    (jobs.incremental_billing, OPS, "incremental_billing"),
     (jobs.projects_worked_together, OPS, "projects_worked_together"),
     (jobs.current_time_entries, "hourglass.streaming", "current_time_entries"),
     (jobs.project_hours_stream, OPS, "project_hours"),

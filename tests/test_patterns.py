@@ -5,7 +5,11 @@ import random
 import unicodedata
 from collections import Counter, defaultdict
 
+import pytest
+from pyspark.sql import functions as F
+
 from hourglass import jobs
+from hourglass.functions.columns import duration_seconds
 from hourglass.functions.periods import calendar_ranges
 from hourglass.operators import patterns, workload
 from hourglass.operators.similar_names import similar_project_names
@@ -119,3 +123,19 @@ def test_summary_versions_differ_by_later_entries(spark, data_dir):
     assert got and {r.Project_name for r in got} <= names
     added, removed = (sum(r.copies for r in got if r.change == change) for change in ("added", "removed"))
     assert added == removed
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "sf0.01", "odd"])
+def test_forecast_beats_the_last_month(spark, data_dir, table_set):
+    tables = load_tables(spark, f"{data_dir}/{table_set}")
+    forecast = {(r.project_id, r.month): r.forecast_hours for r in jobs.project_hours_forecast(spark, f"{data_dir}/{table_set}").collect()}
+    month = F.trunc("task_date", "month").alias("month")
+    hours = tables.timesheet.groupBy("project_id", month).agg(F.sum(duration_seconds("task_hours")) / 3600)
+    actual = defaultdict(float, {(p, m): h or 0.0 for p, m, h in hours.collect()})
+    active = {p for p, m in actual if m and D(2023, 7, 1) <= m < D(2024, 7, 1)} & {r.project_id for r in tables.project_details.collect()}
+    assert set(forecast) == {(p, D(2024, m, 1)) for p in active for m in range(7, 13)}
+    error = sum(abs(h - actual[key]) for key, h in forecast.items())
+    assert error < 0.9 * sum(abs(actual[p, D(2024, 6, 1)] - actual[p, m]) for p, m in forecast)
+    before = tables.timesheet.where("task_date < '2024-07-01'")
+    again = patterns.project_hours_forecast(before, tables.project_details, D(2024, 7, 1), 6)
+    assert {(r.project_id, r.month): r.forecast_hours for r in again.collect()} == forecast
