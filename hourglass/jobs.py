@@ -22,7 +22,7 @@ from hourglass.plans import publish, reports
 from hourglass.session import work_folder
 from hourglass.sources.scratch import saved
 from hourglass.sources.tables import load_tables, read_table, table_path
-from hourglass.streaming import current_entries, totals
+from hourglass.streaming import current_entries, late_alerts, totals
 
 START, END = DEFAULT_PERIOD
 FIRST_MONTH, LAST_MONTH = DEFAULT_MONTHS
@@ -402,3 +402,12 @@ def current_time_entries(spark: SparkSession, tables_root: str) -> DataFrame:
     source = table_path(tables_root, "time_entry_submissions*")
     current_entries.update_current_entries(spark, source, f"{run}/checkpoint", f"{run}/table")
     return current_entries.read_current_entries(spark, f"{run}/table")
+
+
+def late_entry_alerts(spark: SparkSession, tables_root: str) -> DataFrame:
+    """Consume the log of submissions as a stream and return an alert for each that came after its day was reported on."""
+    run = work_folder(spark, "late-alerts-stream")
+    publications = read_table(spark, tables_root, "report_publications")
+    source = table_path(tables_root, "time_entry_submissions*")
+    late_alerts.update_late_alerts(spark, source, publications, f"{run}/checkpoint", f"{run}/alerts")
+    return late_alerts.read_late_alerts(spark, f"{run}/alerts")

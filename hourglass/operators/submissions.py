@@ -6,7 +6,7 @@ the valid one. Reports published earlier used the versions submitted until then.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions.columns import (
@@ -56,8 +56,16 @@ def late_entries(submissions: DataFrame, publications: DataFrame) -> DataFrame:
     version = F.struct(*ENTRY_COLUMNS)
     before = F.lag(version).over(Window.partitionBy("entry_id").orderBy("submission_id"))
     changes = submissions.withColumn("_repeats", before.eqNullSafe(version)).where(~F.col("_repeats"))
+    return missed_publications(changes, publications)
+
+
+def missed_publications(submissions: DataFrame, publications: DataFrame) -> DataFrame:
+    """Submissions that came after a report with their day, with how many they miss and the first one's time.
+
+    Each submission is looked at by itself, so they may also arrive as a stream.
+    """
     missed = F.filter("published", lambda p: p["published_at"] < F.col("submitted_at"))
-    late = changes.join(_published_days(publications), "task_date").withColumn("_missed", missed)
+    late = submissions.join(_published_days(publications), "task_date").withColumn("_missed", missed)
     return late.where(F.size("_missed") > 0).select(
         "submission_id",
         "entry_id",
@@ -111,12 +119,17 @@ def utilization_restatement(
         F.when(flag_is("status", 1), duration_seconds("calc_allocated_hours")).alias("allocated"),
     )
     versions = versions.where("_until is null or _until > submitted_at").where("user_id is not null")
-    uses = versions.join(_published_days(publications), "task_date").withColumn("p", F.explode("published"))
-    at = F.col("p.published_at")
-    used = {
-        "published": (F.col("submitted_at") <= at) & (F.col("_until").isNull() | (F.col("_until") > at)),
-        "current": F.col("_until").isNull(),
-    }
+    published = versions.join(_published_days(publications), "task_date")
+
+    def used_at(at: Column) -> Column:
+        return (F.col("submitted_at") <= at) & (F.col("_until").isNull() | (F.col("_until") > at))
+
+    # Most reports hold for most employees. An entry goes only to those that some entry of the employee has changed.
+    changed = F.explode(F.filter("published", lambda p: used_at(p["published_at"]) != F.col("_until").isNull()))
+    reports = published.select("user_id", changed.alias("p")).groupBy("user_id").agg(F.collect_set("p.publication_id").alias("_reports"))
+    restated = F.filter("published", lambda p: F.array_contains("_reports", p["publication_id"]))
+    uses = published.join(reports, "user_id").withColumn("p", F.explode(restated))
+    used = {"published": used_at(F.col("p.published_at")), "current": F.col("_until").isNull()}
     # Entries are summed per project first, so that a busy project's entries never meet in one join task.
     pairs = uses.groupBy(F.col("p.publication_id").alias("publication_id"), "user_id", "project_id").agg(
         *(

@@ -63,6 +63,7 @@ CASES = [
     (jobs.time_entry_history, OPS, "time_entry_history"),
     (jobs.incremental_billing, OPS, "incremental_billing"),
     (jobs.projects_worked_together, OPS, "projects_worked_together"),
+    (jobs.late_entry_alerts, "hourglass.streaming", "late_entry_alerts"),
     (jobs.current_time_entries, "hourglass.streaming", "current_time_entries"),
     (jobs.project_hours_stream, OPS, "project_hours"),
     (jobs.employee_utilization_stream, "hourglass.streaming", "employee_utilization_by_user"),

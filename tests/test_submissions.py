@@ -5,9 +5,10 @@ import datetime as dt
 import pytest
 
 from hourglass.operators.measures import timesheet_gaps
-from hourglass.sources.schemas import TIME_ENTRY_SUBMISSIONS
+from hourglass.sources.schemas import REPORT_PUBLICATIONS, TIME_ENTRY_SUBMISSIONS
 from hourglass.streaming import latest_rows
 from hourglass.streaming.current_entries import read_current_entries, update_current_entries
+from hourglass.streaming.late_alerts import read_late_alerts, update_late_alerts
 
 DAY = dt.date(2023, 1, 2)
 
@@ -55,3 +56,21 @@ def test_gaps_in_short_periods(spark, start, end, expected):
     entries = spark.createDataFrame([(1, day) for day in days] + [(None, DAY)], "user_id bigint, task_date date")
     gaps = timesheet_gaps(users, entries, dt.date.fromisoformat(start), dt.date.fromisoformat(end)).collect()
     assert sorted((str(g.gap_start), str(g.gap_end), g.missing_days) for g in gaps) == expected
+
+
+def test_alerts_come_once_and_see_new_publications(spark, scratch):
+    landing, checkpoint, alerts = f"{scratch}/landing", f"{scratch}/checkpoint", f"{scratch}/alerts"
+
+    def alerted(*published):
+        rows = [(n, "employee_utilization", DAY, DAY, at) for n, at in enumerate(published)]
+        publications = spark.createDataFrame(rows, REPORT_PUBLICATIONS)
+        update_late_alerts(spark, landing, publications, checkpoint, alerts)
+        return sorted((r.submission_id, r.missed_publications) for r in read_late_alerts(spark, alerts).collect())
+
+    # Submissions arrive on the 3rd.
+    land(spark, landing, (1, 1, "01:00:00"))
+    assert alerted(dt.datetime(2023, 1, 4)) == []
+    land(spark, landing, (2, 1, "02:00:00"), (3, 2, None))
+    published = dt.datetime(2023, 1, 2), dt.datetime(2023, 1, 2, 12), dt.datetime(2023, 1, 3)
+    assert alerted(*published) == [(2, 2), (3, 2)]
+    assert alerted(*published) == [(2, 2), (3, 2)]
