@@ -19,6 +19,10 @@ from hourglass.llm.words import run_hashes, word_hashes
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
+#: Symbols apart from separators, unless they belong to a number as in 5% or $20.
+STRAY_SYMBOL = re.compile(r"(?<![0-9])[#*$%&<>](?![0-9])")
+#: Letters of scripts that put no spaces between words.
+UNSPACED = re.compile("[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]")
 #: Notices that pages repeat and that are no prose.
 BOILERPLATE = re.compile(
     r"all rights reserved|terms of (?:use|service)|privacy policy|cookie (?:policy|settings)|uses cookies"
@@ -30,11 +34,15 @@ BOILERPLATE = re.compile(
 
 @dataclass(frozen=True)
 class Rules:
-    """Thresholds. Shares are of a line's words, but for ``most_lost``, which is of a text's."""
+    """Thresholds. Shares are of a line's words, but for ``most_lost``, which is of a text's.
+
+    A line may have ``allowed_symbols`` however short it is.
+    """
 
     fewest_words: int = 50
     most_repeated: float = 0.5
     most_symbols: float = 0.1
+    allowed_symbols: int = 2
     most_shouts: float = 0.1
     most_separators: float = 0.2
     menu_words: int = 4
@@ -45,11 +53,12 @@ class Rules:
 def line_fault(line: str, rules: Rules = Rules()) -> str | None:
     """The first rule that a line breaks: symbols, punctuation, navigation or boilerplate."""
     words = line.split()
-    count = len(words)
+    # Two letters make a word where no spaces do.
+    count = len(words) + len(UNSPACED.findall(line)) // 2
     separators = sum(w in ("|", "»", "›", ">", "•", "·", "/") for w in words)
     if separators >= 2 and separators > rules.most_separators * count:
         return "navigation"
-    if sum(line.count(c) for c in SYMBOLS) - line.count("|") > rules.most_symbols * count:
+    if len(STRAY_SYMBOL.findall(line)) > max(rules.allowed_symbols, rules.most_symbols * count):
         return "symbols"
     if line.count("!!") + line.count("??") > rules.most_shouts * count:
         return "punctuation"

@@ -9,7 +9,6 @@ read. Files are reached through ``pyarrow.fs``, in any store that it knows, by t
 from __future__ import annotations
 
 import gzip
-import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -21,6 +20,10 @@ from pyspark.sql import functions as F
 
 from hourglass.sources.scratch import saved
 
+#: Stores that archives can be kept in: Spark's names for them, and the names for the library that opens the files.
+STORES = {"hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+#: Stores that every machine sees as a folder.
+FOLDERS = {"file": "/", "dbfs": "/dbfs/"}
 #: Payloads below this many bytes are stored again rather than referred to.
 LEAST_SHARED = 100
 #: Bytes of an archive that one task reads, and the largest gap that a read passes over.
@@ -77,9 +80,21 @@ def parse(data: bytes) -> dict:
     }
 
 
+def store_url(folder: str) -> str:
+    """The URL or path by which files of ``folder``, named as for Spark, are opened; an error if they can't be."""
+    scheme, colon, rest = folder.partition(":")
+    if not colon or "/" in scheme:
+        return folder
+    if scheme in FOLDERS:
+        return FOLDERS[scheme] + rest.lstrip("/")
+    if scheme not in STORES:
+        raise ValueError(f"archives cannot be kept under {scheme}:, only under {', '.join([*FOLDERS, *STORES])}")
+    return f"{STORES[scheme]}:{rest}"
+
+
 def store(folder: str) -> tuple[FileSystem, str]:
     """The file system of a folder's URL or path, and the folder's path in it."""
-    return FileSystem.from_uri(re.sub("^file:/+", "/", folder))
+    return FileSystem.from_uri(store_url(folder))
 
 
 def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> DataFrame:
@@ -92,6 +107,7 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> Da
     is stored beside the files, names those of the tasks that succeeded, so a file left behind by
     a lost executor is never read.
     """
+    store_url(folder)  # refuse a store before any work is done
     date = date or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", html.alias("payload"), F.sha2(html, 256).alias("digest"))

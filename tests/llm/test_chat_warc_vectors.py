@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from hourglass.llm import chat_format, embedding_dedup, warc
@@ -15,7 +16,7 @@ def test_conversations_read_back(spark):
         (1, 0, "user", marks), (1, 1, "assistant", marks), (1, 2, "user", None),
         (2, 1, "assistant", "late"), (2, 0, "assistant", "early"),
         (3, None, None, "nobody"), (None, 0, "user", ""), (4, 0, "user", "twice"), (4, 0, "user", "twice"),
-    ]
+    ]
     df = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").withColumn("segments", F.lit(1))
     out = chat_format.format_conversations(df).select(
         "*", chat_format.read_back(F.col("formatted")).alias("turns"), chat_format.learnt_text(F.col("segments")).alias("learnt")
@@ -48,6 +49,16 @@ def test_pages_read_back_from_archives(spark, scratch):
     assert warc.read_records(index.limit(0), scratch).collect() == []
 
 
+def test_stores_are_named_as_in_spark(spark):
+    names = {
+        "s3a://bucket/a": "s3://bucket/a", "hdfs:///a": "hdfs:///a", "file:///a/b": "/a/b", "file:/a": "/a", "dbfs:/a": "/dbfs/a",
+        "/a/b:c": "/a/b:c", "abfss://c@account/a": "abfss://c@account/a",
+    }
+    assert {name: warc.store_url(name) for name in names} == names
+    with pytest.raises(ValueError, match="wasbs"):
+        warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), "wasbs://c@account/a")
+
+
 def test_neighbouring_ranges_become_one_read():
     assert warc.joined_ranges([(0, 10), (10, 5), (1_000_000, 5)]) == [
         (0, 15, [(0, 10), (10, 5)]),

@@ -18,7 +18,7 @@ def test_equality_ignores_only_the_order_of_paragraphs(spark):
     got = found(spark, {
         "one": "a b c d\ne f\n\ng", "same": "a b c d\ne f\n\ng", "moved": "\ng\na b c d\ne f", "other": "a b c d\ne f\ng",
         "word": "a b c x\ne f\n\ng", "twice": "a b c d\ne f\n\ng\ng", "null": None, "empty": "", "blank": " ",
-    })
+    })
     assert got["one"] == got["same"] == got["moved"]
     assert got["null"] == got["empty"]
     assert len({tuple(x) for x in got.values()}) == 6
@@ -44,7 +44,7 @@ def test_likeness_follows_the_shared_share(spark):
     rows = spark.createDataFrame(pairs, "share int, a array<bigint>, b array<bigint>")
     near = {r.share: (r.mean, r.least) for r in rows.groupBy("share").agg(
         F.avg(fp.likeness(F.col("a"), F.col("b"))).alias("mean"), F.min(fp.likeness(F.col("a"), F.col("b"))).alias("least")
-    ).collect()}
+    ).collect()}
     assert near[100] == (1.0, 1.0) and near[0][0] < 0.1
     assert abs(near[50][0] - 0.5) < 0.06 and abs(near[75][0] - 0.75) < 0.06
 

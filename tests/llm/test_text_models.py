@@ -68,6 +68,11 @@ def test_line_rules():
         "Main menu": "navigation",
         "A line of prose that ends like one.": None,
         "a line of prose cut off before its": None,
+        "Sales rose 5% last year.": None,
+        "It costs $5 today.": None,
+        "AT&T said so.": None,
+        "これは句点のない普通の文章でかなり長い一行です": None,
+        "お問い合わせ": "navigation",
     }
     assert {line: quality_rules.line_fault(line) for line in faults} == faults
 

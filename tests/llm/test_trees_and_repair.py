@@ -110,7 +110,7 @@ def test_repaired_turns(spark):
         (1, 0, "system", "Be kind."), (1, 1, "user", "Hi?"), (1, 1, "user", "Hi?"), (1, 4, "assistant", "Hello!\n"),
         (2, 0, "user", "One."), (2, 1, "user", "Two"), (2, 2, "assistant", " \t"),
         (3, None, None, None), (4, 3, "assistant", "Done."), (None, 0, "user", "x."),
-    ]
+    ]
     ids = spark.createDataFrame([(1,), (5,)], "conv_id bigint")
     found = {r.conv_id: r for r in turn_repair.repair(spark.createDataFrame(with_clashes(rows), TURNS), ids).collect()}
     counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit")
