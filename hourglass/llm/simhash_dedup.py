@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from hourglass.llm.busy_keys import join_facts
 from hourglass.operators.components import connected_components
 from hourglass.sources.scratch import saved
 
@@ -169,9 +170,10 @@ def near_duplicates(
     the component of its fingerprint and lends its id to none. Other columns are not read.
     """
     marked = saved(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
-    codes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("owner"))
-    codes = codes.where("owner is not null").withColumnRenamed("fingerprint", "code")
+    codes = marked.groupBy(F.col("fingerprint").alias("code")).agg(F.min("doc_id").alias("owner"), F.count("*").alias("many"))
+    codes = saved(codes.where("owner is not null"), "distinct-fingerprints")
     groups = connected_components(_links(codes, max_distance, blocks, tree_size))
     found = codes.join(groups, codes["owner"] == groups["node"], "left")
-    found = found.select(F.col("code").alias("fingerprint"), F.coalesce("component", "owner").alias("component_id"))
-    return marked.join(found, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    found = found.select(F.col("code").alias("fingerprint"), F.coalesce("component", "owner").alias("component_id"), "many")
+    found = join_facts(marked, saved(found, "fingerprint-groups"), ["fingerprint"], "left")
+    return found.select("doc_id", "fingerprint", "component_id")

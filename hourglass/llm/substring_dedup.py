@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourglass.llm.busy_keys import join_facts
 from hourglass.llm.words import pair, run_hashes, word_hashes
 from hourglass.sources.scratch import saved
 
@@ -113,18 +114,21 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         raise ValueError(f"window must be at least {ANCHOR_WORDS}")
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     seeds = saved(_anchors(docs, window), "anchors")
-    kinds = seeds.groupBy("anchor", "around").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    contested = kinds.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("contested"))
-    kinds = kinds.join(contested, "anchor", "left").where("contested or earliest < latest")
-    shared = saved(seeds.join(kinds, ["anchor", "around"]).where("contested or earliest < doc_id"), "shared-anchors")
+    earliest, latest, many = F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"), F.count("*").alias("many")
+    kinds = saved(seeds.groupBy("anchor", "around").agg(earliest, latest, many), "anchor-kinds")
+    # Of an anchor with several surroundings every one is looked into; of others only those that two documents have.
+    contested = kinds.groupBy("anchor").agg(many).where("many > 1").withColumn("contested", F.lit(True))
+    kinds = join_facts(kinds.withColumnRenamed("many", "rows"), saved(contested, "contested-anchors"), ["anchor"], "left")
+    kinds = kinds.where("contested or earliest < latest").select("anchor", "around", "earliest", "contested", F.col("rows").alias("many"))
+    shared = join_facts(seeds, saved(kinds, "shared-kinds"), ["anchor", "around"])
+    shared = saved(shared.where("contested or earliest < doc_id"), "shared-anchors")
 
     whole = shared.where("earliest < doc_id").select("doc_id", "first", (F.col("many") + window - 1).alias("words"))
     unsettled = shared.where("contested and earliest = doc_id").groupBy("doc_id")
     unsettled = unsettled.agg(F.collect_list(F.struct("first", "many", "anchor")).alias("open"))
     windows = saved(_windows(docs.join(unsettled.hint("shuffle_hash"), "doc_id"), window), "windows")
-    earliest = windows.groupBy("anchor", "words").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
-    earliest = earliest.where("earliest < latest").drop("latest")
-    single = windows.join(earliest, ["anchor", "words"]).where("earliest < doc_id")
+    repeated = windows.groupBy("anchor", "words").agg(earliest, latest, many).where("earliest < latest").drop("latest")
+    single = join_facts(windows, saved(repeated, "repeated-windows"), ["anchor", "words"]).where("earliest < doc_id")
     single = single.select("doc_id", "first", F.lit(window).cast("bigint").alias("words"))
     return whole.union(single).groupBy("doc_id").agg(F.collect_list(F.struct("first", "words")).alias("passages"))
 

@@ -73,9 +73,9 @@ def test_repeated_passages_match_all_windows(spark):
     rows = documents()
     first = {}
     for i, text, *_ in rows:
-        for at in range(len(split(text)) - 49 if i is not None else 0):
-            key = tuple(split(text)[at : at + 50]) if len(split(text)) < 1000 else hash(tuple(split(text)[at : at + 50]))
-            key = hash(key) if isinstance(key, tuple) else key
+        words = split(text)
+        for at in range(len(words) - 49 if i is not None else 0):
+            key = hash(tuple(words[at : at + 50]))
             first[key] = min(first.get(key, i), i)
     result = substring_dedup.remove_repeats(spark.createDataFrame(rows, DOCS))
     assert result.columns == ["doc_id", "text", "source", "fingerprint", "start", "n_words", "n_removed"]
