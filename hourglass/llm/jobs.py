@@ -28,7 +28,7 @@ from hourglass.sources.scratch import saved
 
 #: The most labelled texts that a classifier is trained on.
 QUALITY_EXAMPLES, TOXICITY_EXAMPLES = 6_000, 12_000
-TOXICITY_SETTINGS = Settings(passes=3, l1=12.0)
+TOXICITY_SETTINGS = Settings(passes=3, l1=6.0)
 _BLANKS = "[ \\t-\\r]+"
 
 

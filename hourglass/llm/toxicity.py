@@ -4,6 +4,9 @@ Labelled texts that mention a group (``IDENTITY_TERMS``) are paired with a copy
 such term is swapped for another of its kind. Besides the usual log loss, training penalises the
 squared change of the score between the two. Naming a group then says nothing by itself, and
 neutral mentions of groups that are often insulted are not taken for insults.
+
+Besides word n-grams the model sees how words begin. Forms of one word share their beginning, so
+that languages with many endings and few labelled texts are learnt too.
 """
 
 from __future__ import annotations
@@ -14,10 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from hourglass.llm.linear import Ftrl, Settings, sigmoid
 from hourglass.llm.ngrams import ngram_counts
 
+#: Letters in the beginnings of words that are features.
+STEM_LENGTHS = range(4, 9)
 #: Terms that may stand for each other in a sentence, by kind.
 IDENTITY_TERMS = (
     ("women", "men"),
@@ -47,8 +53,13 @@ def swapped(text: str, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> s
 
 
 def features(text: str | None, bits: int) -> np.ndarray:
-    """Where the weights of a text lie: each n-gram once, in lower case, and the intercept."""
-    return np.append(ngram_counts((text or "").lower(), bits)[0], 1 << bits)
+    """Where the weights of a text lie: each n-gram and beginning of a word once, in lower case, and the intercept."""
+    text = (text or "").lower()
+    words = set(re.findall(r"\w+", text))
+    stems = {word[:length] for length in STEM_LENGTHS for word in words if len(word) >= length}
+    # Another seed than that of whole words, which may be spelt alike.
+    hashes = np.fromiter((xxh64_intdigest(stem, 5) for stem in stems), np.uint64, len(stems)) >> np.uint64(64 - bits)
+    return np.append(np.union1d(ngram_counts(text, bits)[0], hashes.astype(np.int64)), 1 << bits)
 
 
 def fit(

@@ -53,6 +53,19 @@ def test_naming_a_group_does_not_raise_the_score():
     assert gap(5.0) < 0.5 * gap(0.0)
 
 
+def test_insults_are_known_in_forms_not_trained_on(spark):
+    # Made-up words: the insult has an ending of its own in every text.
+    def text(seed, toxic):
+        return " ".join([*words(seed, 30), f"{'grumpel' if toxic else 'flauter'}{seed}en", *words(-seed, 20)])
+
+    weights = toxicity.fit([(text(i, i % 2), i % 2) for i in range(200)], SMALL)
+    rows = [(i, text(i, i % 2)) for i in range(1000, 1100)] + [(1, None), (3, "")]
+    df = spark.createDataFrame(rows, "id int, text string").select("id", toxicity.score(F.col("text"), weights).alias("score"))
+    scored = df.collect()
+    assert sum((r.score >= 0.5) == bool(r.id % 2) for r in scored if r.id >= 1000) >= 95
+    assert len({r.score for r in scored if r.id < 1000}) == 1
+
+
 def test_swapping_keeps_case_and_other_words():
     assert toxicity.swapped("Women and girls; womenfolk") == "Men and boys; womenfolk"
     assert toxicity.swapped("no groups") == "no groups"
