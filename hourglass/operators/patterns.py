@@ -15,6 +15,9 @@ from hourglass.sources.scratch import saved
 #: Size of a quantile sketch: percentiles are off by far less than one percent of the entries.
 SKETCH_SIZE = 2000
 
+#: Employee-weeks whose sets of projects one task counts. Its memory follows this number, not the size of the tables.
+WEEKS_PER_TASK = 100_000
+
 
 def duration_sketches(timesheet: DataFrame) -> DataFrame:
     """Per project and month: how many entries have a duration, and a sketch of their durations.
@@ -50,16 +53,21 @@ def projects_worked_together(timesheet: DataFrame, project_details: DataFrame, u
     """Sets of two or more projects that the same employee worked on in the same week, ``least`` times or more.
 
     ``employee_weeks`` counts the pairs of an employee and a week (from Monday) that have the whole set.
+    Each task keeps its sets in memory as trees, so more weeks are dealt to more tasks. The weeks of an
+    employee stay together: they are much alike and share branches.
     """
     dated = timesheet.where("user_id is not null and project_id is not null and task_date is not null")
     worked = dated.select("user_id", F.trunc("task_date", "week").alias("week"), "project_id").distinct()
     worked = worked.join(project_details.select("project_id"), "project_id").join(user_details.select("user_id"), "user_id")
-    weeks = saved(worked.groupBy("user_id", "week").agg(F.collect_list("project_id").alias("items")).select("items"), "employee-weeks")
+    weeks = worked.groupBy("user_id", "week").agg(F.collect_list("project_id").alias("items"))
+    weeks = saved(weeks.select("user_id", "items"), "employee-weeks")
     many = weeks.count()
     found = weeks.select(F.col("items").alias("projects"), F.lit(0).cast("bigint").alias("employee_weeks")).limit(0)
     if many >= least:
+        tasks = -(-many // WEEKS_PER_TASK)
         # Half a week less, so that rounding never leaves out a set that is found just often enough.
-        model = FPGrowth(itemsCol="items", minSupport=max(0.0, least - 0.5) / many).fit(weeks)
+        growth = FPGrowth(itemsCol="items", minSupport=max(0.0, least - 0.5) / many, numPartitions=tasks)
+        model = growth.fit(weeks.repartition(tasks, "user_id"))
         found = model.freqItemsets.where(F.size("items") > 1).select(F.array_sort("items").alias("projects"), F.col("freq").alias("employee_weeks"))
     return found
 

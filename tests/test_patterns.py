@@ -4,6 +4,7 @@ import datetime as dt
 import random
 import unicodedata
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +96,20 @@ def test_team_sizes_of_any_ranges(spark):
     assert calendar_ranges("2021-02", "2021-12")[-3:] == [(D(2021, 7, 1), D(2021, 9, 1)), (D(2021, 10, 1), D(2021, 12, 1)), (D(2021, 7, 1), D(2021, 12, 1))]
 
 
+def test_more_employee_weeks_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(patterns, "WEEKS_PER_TASK", 20)
+    rng = random.Random(5)
+    worked = {(user, week): {1, *rng.sample(range(2, 9), rng.randrange(5))} for user in range(1, 31) for week in range(10)}
+    rows = [(u, p, D(2024, 1, 1) + dt.timedelta(7 * w + p % 7), None, None, 1) for (u, w), some in worked.items() for p in some]
+    entries = spark.createDataFrame(rows * 2 + [(1, 1, None, None, None, 1), (None, 1, D(2024, 1, 1), None, None, 1)], SCHEMAS["timesheet"])
+    # Project 8 and user 30 are unknown.
+    found = patterns.projects_worked_together(entries, spark.range(1, 8).toDF("project_id"), spark.range(1, 30).toDF("user_id"), 12)
+    known = [sorted(some - {8}) for (user, _), some in worked.items() if user < 30]
+    sets = Counter(chosen for some in known for size in range(2, 8) for chosen in combinations(some, size))
+    assert {tuple(r.projects): r.employee_weeks for r in found.collect()} == {k: n for k, n in sets.items() if n >= 12}
+    assert found.rdd.getNumPartitions() == 15
+
+
 def test_crossing_and_peaks_by_hand(spark):
     projects = golden.PROJECTS + [(60, "Fox", None, 0, D(2024, 4, 1), D(2024, 3, 1), None, None, 1, 1)]
     mapping = golden.MAPPING + [(30, 1, 1, None), (60, 5, 1, None), (10, 1, 1, None)]
